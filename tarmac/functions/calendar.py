@@ -51,3 +51,16 @@ def day_type(month, day_of_month, easter: bool = False) -> Column:
     if easter:
         band = band.when((m == 3) & (d > 22), F.lit("Easter"))
     return band.when(m.isin(7, 8), F.lit("Vacation")).otherwise(F.lit("Normal"))
+
+
+def flight_date(year, month, day_of_month) -> Column:
+    """Calendar date of a flight from integer year and integer-text month and day.
+
+    NULL when the parts do not form a valid date (month 13, 30 February,
+    an unreadable part); never raises.
+    """
+    y = as_column(year).cast("int")
+    m, d = integer_text(month), integer_text(day_of_month)
+    month_ok = y.between(1, 9999) & m.between(1, 12)
+    last_day = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(month_ok, F.when(d.between(1, last_day), F.make_date(y, m, d)))

@@ -71,6 +71,24 @@ def prune_constant_categoricals(spark, data_dir):
     return feat.prune_constant_categoricals(_ready(spark, data_dir))
 
 
+def _layout_sql() -> str:
+    order = " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(CATEGORICAL_COLUMNS))
+    numerics = ", ".join(f"({i}, '{c}')" for i, c in enumerate(NUMERIC_FEATURES))
+    return (
+        f"WITH v AS ({STRING_INDEX_SQL}), w AS (SELECT column_name, count(*) - 1 AS width, "
+        f"CASE column_name {order} END AS ord FROM v GROUP BY column_name HAVING count(*) >= 2), "
+        "o AS (SELECT column_name, width, coalesce(sum(width) OVER (ORDER BY ord ROWS BETWEEN "
+        "UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off FROM w), "
+        "total AS (SELECT coalesce(sum(width), 0) AS t FROM w) "
+        "SELECT CAST(o.off + v.index AS INTEGER) AS position, v.column_name AS source_column, "
+        "v.value FROM v JOIN o USING (column_name) WHERE v.index < o.width UNION ALL "
+        "SELECT CAST(total.t + n.i AS INTEGER), n.name, CAST(NULL AS VARCHAR) FROM total, "
+        f"(VALUES {numerics}) AS n(i, name)")
+
+
+ASSEMBLE_FEATURES_SQL = _layout_sql()
+
+
 def assemble_features(spark, data_dir):
     return feat.feature_layout(string_index(spark, data_dir), CATEGORICAL_COLUMNS, NUMERIC_FEATURES)
 
@@ -91,6 +109,26 @@ def pca_project(spark, data_dir, spec: mdl.DelayModelSpec = mdl.DelayModelSpec()
 _CORR_COLUMNS = NUMERIC_CANDIDATES + CALENDAR_CANDIDATES
 
 
+def _correlation_sql(columns) -> str:
+    from tarmac.plans.sql_text import int_text
+    parts = []
+    for c in columns:
+        x = f"CAST({int_text(c)} AS DOUBLE)" if c in CALENDAR_CANDIDATES else f"CAST({c} AS DOUBLE)"
+        y = "CAST(ArrDelay AS DOUBLE)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, regr_sxy({y}, {x}) / NULLIF(sqrt(regr_sxx({y}, {x}) * "
+            f"regr_syy({y}, {x})), 0) AS r, CAST(regr_count({y}, {x}) AS BIGINT) AS pairs FROM ready")
+    return f"WITH ready AS ({MODEL_READY}) " + " UNION ALL ".join(parts)
+
+
+LABEL_CORRELATION_SQL = _correlation_sql(_CORR_COLUMNS)
+
+SELECT_NUMERIC_FEATURES_SQL = (
+    f"SELECT CAST(rank AS INTEGER) AS rank, column_name, r FROM (SELECT column_name, r, "
+    f"row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, column_name) AS rank FROM "
+    f"({_correlation_sql(NUMERIC_CANDIDATES)}) AS c) AS t WHERE rank <= 3")
+
+
 def label_correlation(spark, data_dir):
     return correlate(_ready(spark, data_dir), _CORR_COLUMNS, LABEL,
                      integer_text_columns=CALENDAR_CANDIDATES)
@@ -120,6 +158,32 @@ def evaluation_report(spark, data_dir):
     return evaluate(prepare_flights(read_flights(spark, data_dir)).prepared, LABEL, "DepDelay")
 
 
+def _least_squares_sql() -> str:
+    """Weights by Cramer's rule on the 3x3 covariance system; intercept through the means."""
+    x = ["DepTime", "DepDelay", "TaxiOut"]
+    cov = {(i, j): f"covar_pop({x[i]}, {x[j]})" for i in range(3) for j in range(3)}
+    rhs = [f"covar_pop({c}, ArrDelay)" for c in x]
+
+    def det(m):
+        return (f"(({m[0][0]}) * (({m[1][1]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][1]})) - "
+                f"({m[0][1]}) * (({m[1][0]}) * ({m[2][2]}) - ({m[1][2]}) * ({m[2][0]})) + "
+                f"({m[0][2]}) * (({m[1][0]}) * ({m[2][1]}) - ({m[1][1]}) * ({m[2][0]})))")
+    a = [[cov[(i, j)] for j in range(3)] for i in range(3)]
+    weights = []
+    for k in range(3):
+        m = [[rhs[i] if j == k else a[i][j] for j in range(3)] for i in range(3)]
+        weights.append(f"{det(m)} / {det(a)}")
+    sel = ", ".join(f"{w} AS w{k}" for k, w in enumerate(weights))
+    means = ", ".join(f"avg({c}) AS m{k}" for k, c in enumerate(x))
+    return (f"WITH ready AS ({MODEL_READY}), s AS (SELECT {sel}, {means}, avg(ArrDelay) AS my "
+            "FROM ready) SELECT 'intercept' AS term, my - w0 * m0 - w1 * m1 - w2 * m2 AS weight "
+            "FROM s UNION ALL SELECT 'DepTime', w0 FROM s UNION ALL SELECT 'DepDelay', w1 FROM s "
+            "UNION ALL SELECT 'TaxiOut', w2 FROM s")
+
+
+LINEAR_REGRESSION_SQL = _least_squares_sql()
+
+
 def linear_regression(spark, data_dir):
     """Least-squares weights of arrival delay on the three numeric inputs, no PCA."""
     spec = mdl.DelayModelSpec(categoricals=(), use_pca=False, solver="normal")
@@ -204,6 +268,23 @@ def predict_departed_flights(spark, data_dir):
     return mdl.score(model, rows)
 
 
+def _unseen_sql() -> str:
+    from tarmac.plans.sql_text import prepared_sql
+    recent = prepared_sql("flights_recent", passthrough=("received_at",))
+    ready_recent = (f"SELECT * FROM ({recent}) AS r WHERE received_at IS NOT NULL AND "
+                    + " AND ".join(f"{c} IS NOT NULL" for c in PREPARED_COLUMNS))
+    flags = ", ".join(
+        f"CASE WHEN CAST({c} AS VARCHAR) NOT IN (SELECT DISTINCT CAST({c} AS VARCHAR) FROM ready) "
+        f"THEN '{c}' END" for c in CATEGORICAL_COLUMNS)
+    cols = ", ".join(PREPARED_COLUMNS)
+    return (f"WITH ready AS ({MODEL_READY}), recent AS ({ready_recent}), flagged AS ("
+            f"SELECT *, list_filter([{flags}], lambda x: x IS NOT NULL) AS unseen FROM recent) "
+            f"SELECT {cols}, received_at, unseen FROM flagged WHERE len(unseen) > 0")
+
+
+SKIP_UNSEEN_CATEGORIES_SQL = _unseen_sql()
+
+
 def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS):
     """Feed records a model fitted on history cannot score, with the columns at fault.
 

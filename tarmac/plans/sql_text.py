@@ -68,3 +68,8 @@ def mean_delay_sql(keys) -> str:
     return with_prepared(
         f"SELECT {k}, count(*) AS flights, avg(ArrDelay) AS mean_arr_delay "
         f"FROM prepared GROUP BY {k}")
+
+
+def flight_date(year: str, month: str, day: str) -> str:
+    y, m, d = year, int_text(month), int_text(day)
+    return (f"TRY_CAST(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE)")
