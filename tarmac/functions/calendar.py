@@ -1,40 +1,26 @@
 """Calendar expressions over the text date parts of a flight record."""
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.functions._col import as_column
-from tarmac.functions.parsing import integer_text
-
-# English month names for the texts "1" to "12".
-MONTH_NAMES = (
-    "January", "February", "March", "April", "May", "June", "July",
-    "August", "September", "October", "November", "December",
-)
-
-# English weekday names for the texts "1" (Monday) to "7" (Sunday).
-WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-
+from tarmac.functions import sql
+from tarmac.functions.constants import MONTH_NAMES, WEEKDAY_NAMES
 
-def _exact_text_lookup(col, names) -> Column:
-    mapping = F.create_map(*chain.from_iterable(
-        (F.lit(str(i)), F.lit(name)) for i, name in enumerate(names, start=1)))
-    return F.try_element_at(mapping, as_column(col))
+__all__ = ["MONTH_NAMES", "WEEKDAY_NAMES", "day_type", "flight_date", "month_name",
+           "weekday_name"]
 
 
-def month_name(col) -> Column:
+def month_name(name: str) -> Column:
     """Month name of the exact text ``1``..``12``; any other text gives NULL."""
-    return _exact_text_lookup(col, MONTH_NAMES)
+    return F.expr(sql.month_name(sql.quote(name)))
 
 
-def weekday_name(col) -> Column:
+def weekday_name(name: str) -> Column:
     """Weekday name of the exact text ``1`` (Monday) .. ``7``; any other text gives NULL."""
-    return _exact_text_lookup(col, WEEKDAY_NAMES)
+    return F.expr(sql.weekday_name(sql.quote(name)))
 
 
-def day_type(month, day_of_month, easter: bool = False) -> Column:
+def day_type(month: str, day_of_month: str, easter: bool = False) -> Column:
     """``Christmas``, ``Vacation`` or ``Normal`` for a flight date.
 
     Month and day are read as integer text. December after the 22nd and
@@ -42,25 +28,13 @@ def day_type(month, day_of_month, easter: bool = False) -> Column:
     With ``easter`` set, March after the 22nd is ``Easter``. NULL when either
     part is unreadable.
     """
-    m = integer_text(month)
-    d = integer_text(day_of_month)
-    band = (
-        F.when(m.isNull() | d.isNull(), F.lit(None).cast("string"))
-        .when(((m == 12) & (d > 22)) | ((m == 1) & (d < 7)), F.lit("Christmas"))
-    )
-    if easter:
-        band = band.when((m == 3) & (d > 22), F.lit("Easter"))
-    return band.when(m.isin(7, 8), F.lit("Vacation")).otherwise(F.lit("Normal"))
+    return F.expr(sql.day_type(sql.quote(month), sql.quote(day_of_month), easter))
 
 
-def flight_date(year, month, day_of_month) -> Column:
+def flight_date(year: str, month: str, day_of_month: str) -> Column:
     """Calendar date of a flight from integer year and integer-text month and day.
 
     NULL when the parts do not form a valid date (month 13, 30 February,
     an unreadable part); never raises.
     """
-    y = as_column(year).cast("int")
-    m, d = integer_text(month), integer_text(day_of_month)
-    month_ok = y.between(1, 9999) & m.between(1, 12)
-    last_day = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    return F.when(month_ok, F.when(d.between(1, last_day), F.make_date(y, m, d)))
+    return F.expr(sql.flight_date(sql.quote(year), sql.quote(month), sql.quote(day_of_month)))

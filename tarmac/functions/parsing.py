@@ -3,18 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.functions._col import as_column
+from tarmac.functions import sql
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-
-def integer_text(col) -> Column:
-    """Integer value of text, or NULL.
+def integer_text(name: str) -> Column:
+    """Integer value of a text column, or NULL.
 
     Leading and trailing spaces are ignored; what remains must be an optional
     sign and decimal digits within the 32-bit range. Anything else (``NA``,
     ``12.00``, tabs, the empty string, NULL) gives NULL, so dirty input never
     raises under ANSI mode.
     """
-    trimmed = F.trim(as_column(col))
-    return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("int"))
+    return F.expr(sql.integer_text(sql.quote(name)))

@@ -64,12 +64,12 @@ def fit_encoders(train: DataFrame, spec: DelayModelSpec) -> FeatureFit:
     A column with fewer than two values in the training rows carries no
     information and would break the encoder, so it is left out.
     """
-    labels_all = []
+    labels_all, counted = [], None
     if spec.categoricals:
-        counter = StringIndexer(inputCols=list(spec.categoricals),
+        counted = StringIndexer(inputCols=list(spec.categoricals),
                                 outputCols=[f"{c}_indexed" for c in spec.categoricals],
-                                handleInvalid="skip", stringOrderType="frequencyDesc")
-        labels_all = counter.fit(train).labelsArray
+                                handleInvalid="skip", stringOrderType="frequencyDesc").fit(train)
+        labels_all = counted.labelsArray
     kept = [c for c, labels in zip(spec.categoricals, labels_all) if len(labels) > 1]
     labels = [labels for labels in labels_all if len(labels) > 1]
     width = sum(len(x) - 1 for x in labels) + len(spec.numerics)
@@ -78,10 +78,15 @@ def fit_encoders(train: DataFrame, spec: DelayModelSpec) -> FeatureFit:
             f"feature width {width} exceeds {spec.max_width}; PCA keeps a width-squared "
             "matrix on the driver, so drop wide categoricals or raise max_width")
     stages = []
-    if kept:
+    if kept and len(kept) == len(spec.categoricals):
+        stages.append(counted)
+    elif kept:
+        # Pruned columns must not take part in skipping unseen values, so the
+        # kept columns get indexers of their own with the vocabularies just counted.
         stages += [StringIndexerModel.from_labels(values, inputCol=c, outputCol=f"{c}_indexed",
                                                   handleInvalid="skip")
                    for c, values in zip(kept, labels)]
+    if kept:
         stages.append(OneHotEncoder(inputCols=[f"{c}_indexed" for c in kept],
                                     outputCols=[f"{c}_shoted" for c in kept], dropLast=True))
     stages.append(VectorAssembler(inputCols=[f"{c}_shoted" for c in kept] + list(spec.numerics),
@@ -125,7 +130,12 @@ def regression_stage(model: PipelineModel) -> LinearRegressionModel:
 
 def kept_categoricals(model: PipelineModel) -> list:
     """The categorical columns the fitted model encodes, in block order."""
-    return [stage.getInputCol() for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    kept = []
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel):
+            kept += (list(stage.getInputCols()) if stage.isSet(stage.inputCols)
+                     else [stage.getInputCol()])
+    return kept
 
 
 def save_model(model: PipelineModel, path: str) -> str:

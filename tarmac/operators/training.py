@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.cleaning import all_not_null, model_ready, prepare_flights
+from tarmac.operators.cleaning import all_not_null, evaluate_once, model_ready, prepare_flights
 from tarmac.operators.model import (
     PREDICTION, DelayModelSpec, feature_stages, fit_delay_model, fit_encoders, kept_categoricals,
     model_columns, persist, regression, regression_stage, save_model, total_iterations)
@@ -112,9 +112,9 @@ def prepare_feed(raw_feed: DataFrame, with_label: bool = True) -> DataFrame:
     """
     if with_label:
         prepared = prepare_flights(raw_feed, passthrough=(FEED_TIMESTAMP,)).prepared
-        return prepared.filter(all_not_null([*PREPARED_COLUMNS, FEED_TIMESTAMP]))
-    prepared = prepare_flights(raw_feed, passthrough=(FEED_TIMESTAMP,),
-                               null_check_exclude=(LABEL,)).prepared
+        return evaluate_once(prepared).filter(all_not_null([*PREPARED_COLUMNS, FEED_TIMESTAMP]))
+    prepared = evaluate_once(prepare_flights(raw_feed, passthrough=(FEED_TIMESTAMP,),
+                                             null_check_exclude=(LABEL,)).prepared)
     others = [c for c in PREPARED_COLUMNS if c != LABEL] + [FEED_TIMESTAMP]
     return prepared.filter(F.col(LABEL).isNull() & all_not_null(others))
 
@@ -178,19 +178,24 @@ def _fold_rmse(train_rows: DataFrame, spec: DelayModelSpec, grid, fold: int,
 
 
 def tune(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(), grid=GRID,
-         folds: int = 3, seed: int = 42, parallelism: int = 2) -> TuneResult:
+         folds: int = 3, seed: int = 42, parallelism: int = 3) -> TuneResult:
     """Cross-validate ``grid`` on the training rows, refit the winner, report both splits.
 
     Folds hash each row's values, so they are disjoint, cover the training
     rows and ignore partitioning. The winner has the lowest mean RMSE, ties
     to the smaller elastic-net mixing, then the smaller regularization.
+    ``parallelism`` folds (and as many candidates within a fold) are fitted
+    concurrently, which keeps a cluster busy when one fit cannot; 1 fits
+    one model at a time.
     """
     data = split_flights(raw, seed)
     train_rows = persist(assign_fold(data.filter(F.col(SPLIT) == "train"), folds, seed,
                                      columns=list(PREPARED_COLUMNS))
                          .select(*model_columns(spec), FOLD))
     try:
-        per_fold = [_fold_rmse(train_rows, spec, grid, f, parallelism) for f in range(folds)]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+            per_fold = list(pool.map(
+                lambda f: _fold_rmse(train_rows, spec, grid, f, parallelism), range(folds)))
     finally:
         train_rows.unpersist()
     means = [sum(fold[i] for fold in per_fold) / folds for i in range(len(grid))]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import (
     clock_to_minutes as clock_expr, day_type as day_type_expr, month_name as month_name_expr,
-    rush_hour_band as rush_expr, weekday_name as weekday_name_expr)
+    rush_hour_band_of_clock, weekday_name as weekday_name_expr)
 from tarmac.operators import cleaning as cl
 from tarmac.plans.sql_text import (
     NOT_CANCELLED, PREPARED, STRAY_CODE, clock_minutes, day_type as day_type_sql, int_text,
@@ -78,10 +78,9 @@ RUSH_HOUR_BAND_SQL = (
 
 
 def rush_hour_band(spark, data_dir):
-    minutes = clock_expr("CRSDepTime")
     return (read_flights(spark, data_dir).select("CRSDepTime").distinct()
-            .select("CRSDepTime", minutes.alias("crs_dep_minutes"),
-                    rush_expr(minutes).alias("RushHour")))
+            .select("CRSDepTime", clock_expr("CRSDepTime").alias("crs_dep_minutes"),
+                    rush_hour_band_of_clock("CRSDepTime").alias("RushHour")))
 
 
 DAY_TYPE_SQL = (f"SELECT Month, DayofMonth, {day_type_sql('Month', 'DayofMonth')} AS TypeDAY "

@@ -19,9 +19,12 @@ RECOMMENDED_CONF = {
 
 
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "tarmac") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "tarmac",
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session for development and tests.
 
+    In local mode the driver JVM runs every task, so ``driver_memory`` is the
+    memory of the whole engine; it only applies when the JVM starts here.
     ``checkpoint_dir`` is applied only when the session does not name one, so
     a cluster's shared folder always wins.
     """
@@ -29,6 +32,7 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
