@@ -109,3 +109,35 @@ def approx_distinct_count(prepared: DataFrame, columns, rsd: float = 0.01) -> Da
     return _unpivot_struct(wide, [
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct"))
         for c in columns])
+
+
+# A flight is on time when it arrives less than this many minutes late.
+ON_TIME_LIMIT = 15
+
+
+def on_time_rate_by(prepared: DataFrame, keys, label: str = LABEL,
+                    limit: int = ON_TIME_LIMIT) -> DataFrame:
+    """Per group: flights, labelled flights, those on time (< ``limit`` minutes late),
+    their share among labelled flights (NULL when none) and the mean label."""
+    on_time = F.col(label) < limit
+    return prepared.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(label).alias("labelled"),
+        F.count_if(on_time).alias("on_time"),
+        F.try_divide(F.count_if(on_time), F.count(label)).cast("double").alias("on_time_rate"),
+        F.avg(label).cast("double").alias("mean_arr_delay"),
+    )
+
+
+def delay_by_departure_hour(prepared: DataFrame, label: str = LABEL) -> DataFrame:
+    """Flights, mean arrival and mean departure delay per scheduled departure hour.
+
+    The hour is the scheduled departure in minutes divided by 60 (``2400``
+    is hour 24); rows without a readable departure clock are left out.
+    """
+    hour = F.floor(F.col("CRSDepTime") / 60).cast("int").alias("dep_hour")
+    return (prepared.select(hour, label, "DepDelay").filter(F.col("dep_hour").isNotNull())
+            .groupBy("dep_hour").agg(
+                F.count(F.lit(1)).alias("flights"),
+                F.avg(label).cast("double").alias("mean_arr_delay"),
+                F.avg("DepDelay").cast("double").alias("mean_dep_delay")))

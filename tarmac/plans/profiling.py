@@ -154,3 +154,26 @@ APPROX_COLUMNS = ("Year", "Dest", "Origin", "RushHour", "TypeDAY", "TailNum", "F
 
 def approx_distinct_count(spark, data_dir):
     return prof.approx_distinct_count(prepared(spark, data_dir), APPROX_COLUMNS)
+
+
+ON_TIME_RATE_BY_CARRIER_SQL = with_prepared(
+    "SELECT UniqueCarrier, count(*) AS flights, count(ArrDelay) AS labelled, "
+    "count(*) FILTER (WHERE ArrDelay < 15) AS on_time, "
+    "CAST(count(*) FILTER (WHERE ArrDelay < 15) AS DOUBLE) / NULLIF(count(ArrDelay), 0) "
+    "AS on_time_rate, avg(ArrDelay) AS mean_arr_delay FROM prepared GROUP BY UniqueCarrier")
+
+
+def on_time_rate_by_carrier(spark, data_dir):
+    """Share of each carrier's labelled flights arriving less than 15 minutes late."""
+    return prof.on_time_rate_by(prepared(spark, data_dir), ["UniqueCarrier"])
+
+
+DELAY_BY_DEPARTURE_HOUR_SQL = with_prepared(
+    "SELECT CAST(floor(CRSDepTime / 60) AS INTEGER) AS dep_hour, count(*) AS flights, "
+    "avg(ArrDelay) AS mean_arr_delay, avg(DepDelay) AS mean_dep_delay FROM prepared "
+    "WHERE CRSDepTime IS NOT NULL GROUP BY 1")
+
+
+def delay_by_departure_hour(spark, data_dir):
+    """How delays build up over the day: flights and mean delays per scheduled hour."""
+    return prof.delay_by_departure_hour(prepared(spark, data_dir))
