@@ -1,0 +1,19 @@
+"""Joining a large table to a small one without trusting estimates."""
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is copied to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` computed once and, if it has at most ``max_rows`` rows, marked for broadcast.
+
+    The side is persisted so that the count and every join that uses it
+    share one computation. Above the limit it stays a plain relation and
+    joins shuffle both sides (adaptive execution still splits skewed keys).
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept

@@ -81,24 +81,28 @@ class TrainResult:
     kept: list = field(default_factory=list)
 
 
+def _fit_and_report(data: DataFrame, work_dir: str, spec: DelayModelSpec) -> TrainResult:
+    """Fit on the ``train`` rows of persisted ``data``, save, and report both splits."""
+    model = fit_delay_model(data.filter(F.col(SPLIT) == "train"), spec)
+    model_dir = save_model(model, os.path.join(work_dir, "model"))
+    report = write_table(split_report(model, data, spec.label), os.path.join(work_dir, "report"))
+    lr = regression_stage(model)
+    return TrainResult(model=model, model_dir=model_dir, report=report,
+                       iterations=total_iterations(model),
+                       history=[float(v) for v in lr.summary.objectiveHistory],
+                       kept=kept_categoricals(model))
+
+
 def train(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(),
           seed: int = 42) -> TrainResult:
     """Split, fit on the training rows, save the model and report accuracy per split.
 
     Writes ``<work_dir>/model`` (replacing any earlier model) and
-    ``<work_dir>/report``.
+    ``<work_dir>/report``. Only the columns the model reads are persisted.
     """
     data = persist(split_flights(raw, seed).select(*model_columns(spec), SPLIT))
     try:
-        training = data.filter(F.col(SPLIT) == "train")
-        model = fit_delay_model(training, spec)
-        model_dir = save_model(model, os.path.join(work_dir, "model"))
-        report = write_table(split_report(model, data, spec.label), os.path.join(work_dir, "report"))
-        lr = regression_stage(model)
-        history = [float(v) for v in lr.summary.objectiveHistory]
-        return TrainResult(model=model, model_dir=model_dir, report=report,
-                           iterations=total_iterations(model), history=history,
-                           kept=kept_categoricals(model))
+        return _fit_and_report(data, work_dir, spec)
     finally:
         data.unpersist()
 
@@ -178,7 +182,7 @@ def _fold_rmse(train_rows: DataFrame, spec: DelayModelSpec, grid, fold: int,
 
 
 def tune(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(), grid=GRID,
-         folds: int = 3, seed: int = 42, parallelism: int = 3) -> TuneResult:
+         folds: int = 3, seed: int = 42, parallelism: int = 3, refit: bool = True) -> TuneResult:
     """Cross-validate ``grid`` on the training rows, refit the winner, report both splits.
 
     Folds hash each row's values, so they are disjoint, cover the training
@@ -186,27 +190,30 @@ def tune(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(),
     to the smaller elastic-net mixing, then the smaller regularization.
     ``parallelism`` folds (and as many candidates within a fold) are fitted
     concurrently, which keeps a cluster busy when one fit cannot; 1 fits
-    one model at a time.
+    one model at a time. Without ``refit`` only the grid is scored.
     """
-    data = split_flights(raw, seed)
-    train_rows = persist(assign_fold(data.filter(F.col(SPLIT) == "train"), folds, seed,
-                                     columns=list(PREPARED_COLUMNS))
-                         .select(*model_columns(spec), FOLD))
+    data = persist(assign_fold(split_flights(raw, seed), folds, seed,
+                               columns=list(PREPARED_COLUMNS))
+                   .select(*model_columns(spec), SPLIT, FOLD))
     try:
+        train_rows = data.filter(F.col(SPLIT) == "train")
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
             per_fold = list(pool.map(
                 lambda f: _fold_rmse(train_rows, spec, grid, f, parallelism), range(folds)))
+        means = [sum(fold[i] for fold in per_fold) / folds for i in range(len(grid))]
+        spark = raw.sparkSession
+        grid_df = write_table(spark.createDataFrame(
+            [(float(en), float(reg), float(m)) for (en, reg), m in zip(grid, means)],
+            "elastic_net double, reg_param double, mean_rmse double"),
+            os.path.join(work_dir, "grid"))
+        best = min(range(len(grid)), key=lambda i: (means[i], grid[i][0], grid[i][1]))
+        en, reg = grid[best]
+        fitted = report = None
+        if refit:
+            fitted = _fit_and_report(data, os.path.join(work_dir, "winner"),
+                                     spec.with_params(elastic_net=en, reg_param=reg))
+            report = fitted.report.select("*", F.lit(float(en)).alias("elastic_net"),
+                                          F.lit(float(reg)).alias("reg_param"))
     finally:
-        train_rows.unpersist()
-    means = [sum(fold[i] for fold in per_fold) / folds for i in range(len(grid))]
-    spark = raw.sparkSession
-    grid_df = write_table(spark.createDataFrame(
-        [(float(en), float(reg), float(m)) for (en, reg), m in zip(grid, means)],
-        "elastic_net double, reg_param double, mean_rmse double"), os.path.join(work_dir, "grid"))
-    best = min(range(len(grid)), key=lambda i: (means[i], grid[i][0], grid[i][1]))
-    en, reg = grid[best]
-    fitted = train(raw, os.path.join(work_dir, "winner"),
-                   spec.with_params(elastic_net=en, reg_param=reg), seed)
-    report = fitted.report.select("*", F.lit(float(en)).alias("elastic_net"),
-                                  F.lit(float(reg)).alias("reg_param"))
+        data.unpersist()
     return TuneResult(grid=grid_df, winner=(en, reg, means[best]), train=fitted, report=report)

@@ -12,12 +12,14 @@ from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators import training as trn
 from tarmac.operators.cleaning import model_ready, prepare_flights
+from tarmac.operators.joins import small_side
 from tarmac.operators.correlation import label_correlation as correlate, strongest
 from tarmac.operators.metrics import error_by, evaluation_report as evaluate
 from tarmac.plans.sql_text import MODEL_READY, with_prepared
 from tarmac.schema import (
     CALENDAR_CANDIDATES, CATEGORICAL_COLUMNS, LABEL, NUMERIC_CANDIDATES, NUMERIC_FEATURES,
     PREPARED_COLUMNS)
+from tarmac.plans.model_store import delay_model, train_and_register
 from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_flights, read_recent_flights
 
@@ -198,13 +200,16 @@ def linear_regression(spark, data_dir):
     return spark.createDataFrame(rows, "term string, weight double")
 
 
-def _train(spark, data_dir, spec=mdl.DelayModelSpec()) -> trn.TrainResult:
-    return trn.train(read_flights(spark, data_dir), new_work_dir(spark, "delay-model"), spec)
+def _train(spark, data_dir) -> trn.TrainResult:
+    return delay_model(spark, data_dir)
 
 
 def train_delay_model(spark, data_dir):
-    """Train, save and evaluate the delay model; one row per split."""
-    return _train(spark, data_dir).report
+    """Train, save and evaluate the delay model; one row per split.
+
+    The fit is registered, so later queries on the same table reuse it.
+    """
+    return train_and_register(spark, data_dir).report
 
 
 def _training_rows(spark, data_dir):
@@ -289,11 +294,12 @@ def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS):
     """Feed records a model fitted on history cannot score, with the columns at fault.
 
     The vocabulary of each column comes from the model-ready historical
-    flights; each check is a left join against a table of distinct values,
-    which adaptive execution broadcasts when it is small.
+    flights. It is computed once and, when its row count is within the
+    broadcast limit, copied to every task, so the feed is checked in one
+    pass with no shuffle; each check is a left join on one column.
     """
-    vocabulary = feat.category_counts(_ready(spark, data_dir), columns).select(
-        "column_name", "value")
+    vocabulary = small_side(feat.category_counts(_ready(spark, data_dir), columns).select(
+        "column_name", "value"))
     rows = trn.prepare_feed(read_recent_flights(spark, data_dir))
     for i, c in enumerate(columns):
         seen = vocabulary.filter(F.col("column_name") == c).select(
@@ -305,15 +311,18 @@ def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS):
             .select(*PREPARED_COLUMNS, "received_at", "unseen"))
 
 
-def _tune(spark, data_dir) -> trn.TuneResult:
-    return trn.tune(read_flights(spark, data_dir), new_work_dir(spark, "delay-model-tuning"))
+def _tune(spark, data_dir, refit: bool = True) -> trn.TuneResult:
+    return trn.tune(read_flights(spark, data_dir), new_work_dir(spark, "delay-model-tuning"),
+                    refit=refit)
 
 
 def grid_search(spark, data_dir):
-    return _tune(spark, data_dir).grid
+    """Mean 3-fold cross-validated RMSE of every regularization candidate."""
+    return _tune(spark, data_dir, refit=False).grid
 
 
 def cross_validate(spark, data_dir):
+    """The candidate with the lowest mean RMSE (ties: smaller mixing, then regularization)."""
     grid = grid_search(spark, data_dir)
     best = grid.orderBy(F.col("mean_rmse").asc(), F.col("elastic_net").asc(),
                         F.col("reg_param").asc()).limit(1)

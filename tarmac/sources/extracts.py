@@ -16,6 +16,7 @@ file that holds a large share of all lines.
 import os
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,13 @@ _SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def split_fields(line) -> Column:
-    """Raw fields of a line, split at commas outside double quotes, quotes kept."""
-    return F.split(line, _SEPARATOR, -1)
+    """Raw fields of a line, split at commas outside double quotes, quotes kept.
+
+    Most lines hold no quote at all and split on a plain comma; only the
+    others pay for the quote-aware pattern.
+    """
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.split(line, _SEPARATOR, -1))
 
 
 def quotes_closed(line) -> Column:
@@ -46,10 +52,15 @@ def field_value(field) -> Column:
 
 
 class ExtractRecords(NamedTuple):
-    """Loaded records and quarantined lines of a set of extract files."""
+    """Loaded records and quarantined lines of a set of extract files.
+
+    ``classified`` is the common input of both: every candidate line with
+    its fields, its header and whether it loads.
+    """
 
     records: DataFrame
     bad_lines: DataFrame
+    classified: DataFrame | None = None
 
 
 def _expected_header(columns) -> Column:
@@ -83,14 +94,18 @@ def parse_extract_lines(lines: DataFrame, columns=RAW_COLUMNS) -> ExtractRecords
         header_ok.alias("_header_ok"))
     loadable = F.coalesce(
         F.col("_header_ok") & (F.col("field_count") == F.size("_header")), F.lit(False))
-    records = parsed.filter(loadable).select(
+    return _outputs(parsed.withColumn("_loads", loadable), columns)
+
+
+def _outputs(classified: DataFrame, columns=RAW_COLUMNS) -> ExtractRecords:
+    records = classified.filter(F.col("_loads")).select(
         "file_name", F.col("line_no").cast("int"),
         *[field_value(F.element_at(
             "_fields", F.array_position("_header", F.lit(c)).cast("int"))).alias(c)
           for c in columns])
-    bad = parsed.filter(~loadable).select(
+    bad = classified.filter(~F.col("_loads")).select(
         "line_id", "file_name", F.col("line_no").cast("int"), "line", "field_count")
-    return ExtractRecords(records, bad)
+    return ExtractRecords(records, bad, classified)
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
@@ -109,10 +124,22 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_replace("line", "\r$", "").alias("line"))
 
 
-def write_extract_records(parsed: ExtractRecords, out_dir: str) -> ExtractRecords:
-    """Write records and bad lines as Parquet tables below ``out_dir``; return the written tables."""
+def write_extract_records(parsed: ExtractRecords, out_dir: str,
+                          columns=RAW_COLUMNS) -> ExtractRecords:
+    """Write records and bad lines as Parquet tables below ``out_dir``; return the written tables.
+
+    The classified lines are persisted while both tables are written, so
+    the lines are read, joined to their headers and split only once.
+    """
     spark = parsed.records.sparkSession
     rec_path, bad_path = os.path.join(out_dir, "records"), os.path.join(out_dir, "bad_lines")
-    parsed.records.write.mode("overwrite").parquet(rec_path)
-    parsed.bad_lines.write.mode("overwrite").parquet(bad_path)
+    shared = parsed
+    if parsed.classified is not None:
+        shared = _outputs(parsed.classified.persist(StorageLevel.MEMORY_AND_DISK), columns)
+    try:
+        shared.records.write.mode("overwrite").parquet(rec_path)
+        shared.bad_lines.write.mode("overwrite").parquet(bad_path)
+    finally:
+        if shared.classified is not None:
+            shared.classified.unpersist()
     return ExtractRecords(spark.read.parquet(rec_path), spark.read.parquet(bad_path))
