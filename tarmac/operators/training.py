@@ -162,8 +162,10 @@ def _fold_rmse(train_rows: DataFrame, spec: DelayModelSpec, grid, fold: int,
     fit_rows = train_rows.filter(F.col(FOLD) != fold)
     held_out = train_rows.filter(F.col(FOLD) == fold)
     features = Pipeline(stages=feature_stages(spec, fit_encoders(fit_rows, spec))).fit(fit_rows)
-    fit_x = persist(features.transform(fit_rows))
-    val_x = persist(features.transform(held_out))
+    # Only the regression input is kept: every optimizer pass reads these rows.
+    inputs = [regression(spec).getFeaturesCol(), spec.label]
+    fit_x = persist(features.transform(fit_rows).select(*inputs))
+    val_x = persist(features.transform(held_out).select(*inputs))
     try:
         estimators = [regression(spec.with_params(elastic_net=en, reg_param=reg))
                       for en, reg in grid]
