@@ -81,7 +81,14 @@ def group_cardinality(prepared: DataFrame) -> DataFrame:
     )
 
 
-def approx_group_cardinality(prepared: DataFrame, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the HyperLogLog++ estimates: precision 12
+# (4096 registers, 1.6% standard error), so a 5% error is three standard
+# errors away. Spark keeps one aggregation-buffer field per sketch word, so
+# each precision step up doubles the cost per row.
+APPROX_RSD = 0.0175
+
+
+def approx_group_cardinality(prepared: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """HyperLogLog++ estimates of :func:`group_cardinality`; one pass, no exact dedup shuffle."""
     return prepared.agg(
         F.approx_count_distinct("TailNum", rsd).alias("aircraft"),
@@ -102,7 +109,7 @@ def distinct_count(prepared: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFram
         for c in columns])
 
 
-def approx_distinct_count(prepared: DataFrame, columns, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_count(prepared: DataFrame, columns, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated number of distinct non-NULL values per column (HyperLogLog++)."""
     wide = prepared.agg(*[
         F.approx_count_distinct(F.col(c).cast("string"), rsd).alias(c) for c in columns])
