@@ -148,3 +148,18 @@ def delay_by_departure_hour(prepared: DataFrame, label: str = LABEL) -> DataFram
                 F.count(F.lit(1)).alias("flights"),
                 F.avg(label).cast("double").alias("mean_arr_delay"),
                 F.avg("DepDelay").cast("double").alias("mean_dep_delay")))
+
+
+def delay_quantiles_by(prepared: DataFrame, keys, quantiles=(0.5, 0.9), accuracy: int = 10000,
+                       label: str = LABEL) -> DataFrame:
+    """Approximate quantiles of the label per group, from mergeable sketches.
+
+    Each task summarises its rows per group and the summaries merge after
+    the shuffle, so a group holding a large share of all rows is never
+    gathered in one place. The rank error is at most ``1 / accuracy`` of the
+    group's labelled rows.
+    """
+    q = F.percentile_approx(label, list(quantiles), accuracy)
+    names = [f"p{round(x * 100)}_arr_delay" for x in quantiles]
+    return prepared.groupBy(*keys).agg(F.count(label).alias("labelled"), q.alias("_q")).select(
+        *keys, "labelled", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])

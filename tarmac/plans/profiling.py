@@ -177,3 +177,8 @@ DELAY_BY_DEPARTURE_HOUR_SQL = with_prepared(
 def delay_by_departure_hour(spark, data_dir):
     """How delays build up over the day: flights and mean delays per scheduled hour."""
     return prof.delay_by_departure_hour(prepared(spark, data_dir))
+
+
+def delay_quantiles_by_carrier(spark, data_dir):
+    """Median and 90th percentile of arrival delay per carrier, beyond what the mean shows."""
+    return prof.delay_quantiles_by(prepared(spark, data_dir), ["UniqueCarrier"])

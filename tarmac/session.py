@@ -1,6 +1,7 @@
 """Session settings and the shared work folder."""
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,13 +46,18 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their intermediate tables, models and stream state below it so
-    every executor and later run can reach them.
+    every executor and later run can reach them. A local-mode session without
+    the setting gets a fresh folder on this machine, which is then shared by
+    construction; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="tarmac-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
