@@ -7,12 +7,14 @@ from tarmac.functions import (
     clock_to_minutes as clock_expr, day_type as day_type_expr, month_name as month_name_expr,
     rush_hour_band_of_clock, weekday_name as weekday_name_expr)
 from tarmac.operators import cleaning as cl
+from tarmac.plans.jobs import write_prepared
 from tarmac.plans.sql_text import (
     NOT_CANCELLED, PREPARED, STRAY_CODE, clock_minutes, day_type as day_type_sql, int_text,
     prepared_sql, rush_hour)
 from tarmac.schema import (
     CANCELLATION_COLUMNS, CLOCK_COLUMNS, INTEGER_COLUMNS, LEAKAGE_COLUMNS, PREPARED_COLUMNS,
     RAW_COLUMNS)
+from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_flights
 
 _KEPT = [c for c in RAW_COLUMNS if c not in LEAKAGE_COLUMNS]
@@ -126,12 +128,18 @@ PREPARE_FLIGHTS_SQL = PREPARED
 
 
 def prepare_flights(spark, data_dir):
-    return cl.prepare_flights(read_flights(spark, data_dir)).prepared
+    """The prepared table, written with its audit side table below the work folder.
+
+    Training and profiling jobs then read the written table instead of
+    cleaning the raw records again.
+    """
+    out_dir = new_work_dir(spark, "prepared-flights")
+    return write_prepared(cl.prepare_flights(read_flights(spark, data_dir)), out_dir).prepared
 
 
 def preview_rows(spark, data_dir, n: int = 20):
     """A handful of prepared rows for eyeballing; which rows is not defined."""
-    return prepare_flights(spark, data_dir).limit(n)
+    return cl.prepare_flights(read_flights(spark, data_dir)).prepared.limit(n)
 
 
 def _cleaning_report_sql():

@@ -2,8 +2,10 @@
 
 import pytest
 
+from tarmac.operators.cleaning import prepare_flights
 from tarmac.plans import cleaning, extracts, modelling, profiling
 from tarmac.schema import LEAKAGE_COLUMNS
+from tarmac.sources.tables import read_flights
 
 
 def _plan(df) -> str:
@@ -27,7 +29,7 @@ def test_no_python_in_plans(spark, sf001, query):
 
 
 def test_cleaning_reads_no_leakage_column_and_pushes_filters(spark, sf001):
-    df = cleaning.prepare_flights(spark, sf001)
+    df = prepare_flights(read_flights(spark, sf001)).prepared
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(Year)" in text
     read = text[text.index("ReadSchema"):].split("\n")[0]
