@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import (
     clock_to_minutes as clock_expr, day_type as day_type_expr, month_name as month_name_expr,
     rush_hour_band_of_clock, weekday_name as weekday_name_expr)
+from tarmac.functions.constants import MONTH_NAMES, WEEKDAY_NAMES
 from tarmac.operators import cleaning as cl
 from tarmac.plans.jobs import write_prepared
 from tarmac.plans.sql_text import (
@@ -100,18 +101,8 @@ def _name_sql(column, names, alias):
             f"FROM (SELECT DISTINCT {column} FROM flights) AS d")
 
 
-def _month_sql():
-    from tarmac.functions.calendar import MONTH_NAMES
-    return _name_sql("Month", MONTH_NAMES, "month_name")
-
-
-def _weekday_sql():
-    from tarmac.functions.calendar import WEEKDAY_NAMES
-    return _name_sql("DayOfWeek", WEEKDAY_NAMES, "weekday_name")
-
-
-MONTH_NAME_SQL = _month_sql()
-WEEKDAY_NAME_SQL = _weekday_sql()
+MONTH_NAME_SQL = _name_sql("Month", MONTH_NAMES, "month_name")
+WEEKDAY_NAME_SQL = _name_sql("DayOfWeek", WEEKDAY_NAMES, "weekday_name")
 
 
 def month_name(spark, data_dir):

@@ -15,7 +15,7 @@ from tarmac.operators.cleaning import model_ready, prepare_flights
 from tarmac.operators.joins import small_side
 from tarmac.operators.correlation import label_correlation as correlate, strongest
 from tarmac.operators.metrics import error_by, evaluation_report as evaluate
-from tarmac.plans.sql_text import MODEL_READY, with_prepared
+from tarmac.plans.sql_text import MODEL_READY, int_text, prepared_sql, with_prepared
 from tarmac.schema import (
     CALENDAR_CANDIDATES, CATEGORICAL_COLUMNS, LABEL, NUMERIC_CANDIDATES, NUMERIC_FEATURES,
     PREPARED_COLUMNS)
@@ -112,7 +112,6 @@ _CORR_COLUMNS = NUMERIC_CANDIDATES + CALENDAR_CANDIDATES
 
 
 def _correlation_sql(columns) -> str:
-    from tarmac.plans.sql_text import int_text
     parts = []
     for c in columns:
         x = f"CAST({int_text(c)} AS DOUBLE)" if c in CALENDAR_CANDIDATES else f"CAST({c} AS DOUBLE)"
@@ -274,7 +273,6 @@ def predict_departed_flights(spark, data_dir):
 
 
 def _unseen_sql() -> str:
-    from tarmac.plans.sql_text import prepared_sql
     recent = prepared_sql("flights_recent", passthrough=("received_at",))
     ready_recent = (f"SELECT * FROM ({recent}) AS r WHERE received_at IS NOT NULL AND "
                     + " AND ".join(f"{c} IS NOT NULL" for c in PREPARED_COLUMNS))

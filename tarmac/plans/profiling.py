@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import profiling as prof
 from tarmac.operators.cleaning import prepare_flights
-from tarmac.plans.sql_text import mean_delay_sql, with_prepared
-from tarmac.schema import CALENDAR_RANGES, CATEGORICAL_COLUMNS
+from tarmac.plans.sql_text import int_text, mean_delay_sql, with_prepared
+from tarmac.schema import CALENDAR_RANGES, CATEGORICAL_COLUMNS, PROFILE_DIMENSIONS
 from tarmac.sources.tables import read_flights
 
 
@@ -79,7 +79,6 @@ def row_count(spark, data_dir):
 
 
 def _count_by_sql(column: str, first: int, last: int) -> str:
-    from tarmac.plans.sql_text import int_text
     return with_prepared(
         f"SELECT CAST(r.n AS INTEGER) AS {column}, count(p.v) AS flights "
         f"FROM range({first}, {last + 1}) AS r(n) LEFT JOIN "
@@ -104,7 +103,6 @@ def count_by_day_of_month(spark, data_dir):
 
 
 def _profile_sql() -> str:
-    from tarmac.schema import PROFILE_DIMENSIONS
     pairs = " UNION ALL ".join(
         f"SELECT '{d}' AS dimension, {d} AS value, 1 AS one, ArrDelay AS y FROM prepared"
         for d in PROFILE_DIMENSIONS)
