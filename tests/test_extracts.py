@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from compare import assert_same_rows
-from extract_reference import load
+from extract_rules import load
 from rows import VALID
 from tarmac.schema import RAW_COLUMNS
 from tarmac.sources.extracts import parse_extract_lines, read_extract_files
@@ -64,7 +64,7 @@ def test_every_line_is_loaded_or_bad(spark, sf01):
     assert loaded | bad == {(r[1], r[2]) for r in others}
 
 
-def test_table_lines_match_reference(spark, sf01):
+def test_table_lines_match_plain_rules(spark, sf01):
     lines = read_csv_lines(spark, sf01)
     records, bad = load([tuple(r) for r in lines.collect()])
     parsed = parse_extract_lines(lines)

@@ -1,4 +1,4 @@
-"""Each exact query against its reference SQL, run by DuckDB over the same tables."""
+"""Each exact query against its plain SQL statement, run by DuckDB over the same tables."""
 
 import os
 
@@ -25,7 +25,7 @@ def _dirs(root):
 
 
 @pytest.mark.parametrize("module, name", PAIRS, ids=[n for _, n in PAIRS])
-def test_query_matches_reference_sql(spark, data_root, duck_tables, module, name):
+def test_query_matches_sql_statement(spark, data_root, duck_tables, module, name):
     for data_dir in _dirs(data_root):
         con = duck_tables(data_dir)
         want = con.execute(getattr(module, name.upper() + "_SQL")).fetchall()
