@@ -17,7 +17,7 @@ import os
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.schema import RAW_COLUMNS
@@ -109,19 +109,28 @@ def _outputs(classified: DataFrame, columns=RAW_COLUMNS) -> ExtractRecords:
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of comma-separated files under ``path``, one row per line.
+    """Lines of the comma-separated files under ``path``, one row per line, numbered per file.
 
-    Each file is read whole by one task and split into numbered lines, so a
-    file must fit in a task's memory (extract files are a few MB). ``line_id``
-    hashes file name and line number.
+    Files are read as text and split across tasks like any large input, so
+    no file has to fit in one task. A line's number is the count of lines in
+    the earlier splits of its file plus its position within its own split;
+    the per-split counts are a small table (one row per split). ``line_id``
+    is unique across all files.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
-    return lines.select(
-        F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"))
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.regexp_replace("value", "\r$", "").alias("line"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("file_name", "_block")
+              .agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))))
+    return lines.join(splits, ["file_name", "_block"]).select(
+        "line_id", "file_name",
+        (F.col("_before") + F.col("line_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line")
 
 
 def write_extract_records(parsed: ExtractRecords, out_dir: str,

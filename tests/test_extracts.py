@@ -88,3 +88,26 @@ def test_files_on_disk_round_trip(spark):
     assert keyed(from_disk.records) == keyed(in_memory.records)
     assert len(keyed(from_disk.bad_lines.select("file_name", "line_no", "line"))) == len(
         keyed(in_memory.bad_lines.select("file_name", "line_no", "line")))
+
+
+def test_line_numbers_across_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="split-files-")
+    expected = []
+    for f in range(2):
+        name = os.path.join(folder, f"part{f}.csv")
+        with open(name, "w") as out:
+            for i in range(1, 30001):
+                line = f"{f},{i}," + "x" * (i % 37)
+                out.write(line + "\n")
+                expected.append((f"part{f}.csv", i, line))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_extract_files(spark, folder)
+        assert lines.rdd.getNumPartitions() > 4
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in lines.collect())
+        ids = lines.select("line_id").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(expected)
+    assert ids == len(expected)
