@@ -76,6 +76,11 @@ def test_constant_column_is_pruned(spark, ready):
     assert kept["Year"] is False and kept["Dest"] is True
     fit = mdl.fit_encoders(one_year, mdl.DelayModelSpec())
     assert "Year" not in fit.kept
+    model = mdl.fit_delay_model(one_year, mdl.DelayModelSpec())
+    assert mdl.kept_categoricals(model) == ["Dest", "Origin", "RushHour", "TypeDAY"]
+    other_year = ready.filter(F.col("Year") != 2007)
+    scored = model.transform(other_year).count()
+    assert 0 < scored <= other_year.count()
 
 
 def test_metrics_example_and_evaluator(spark):
