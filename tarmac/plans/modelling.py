@@ -4,6 +4,8 @@ Queries that train write the model and their reports below a fresh folder
 of the session's shared work root (``spark.checkpoint.dir``).
 """
 
+import os
+
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,24 +219,29 @@ def _training_rows(spark, data_dir):
 
 
 def training_history(spark, data_dir):
+    """Loss after each optimizer iteration of the delay model, kept from its fit."""
     return mdl.training_history(_train(spark, data_dir).model, spark)
 
 
 def model_coefficients(spark, data_dir):
+    """Intercept and per-component weights of the delay model."""
     return mdl.model_coefficients(_train(spark, data_dir).model, spark)
 
 
 def training_residuals(spark, data_dir):
+    """Label, prediction and residual of the delay model on each training row."""
     fitted = _train(spark, data_dir)
     return mdl.residuals(fitted.model.transform(_training_rows(spark, data_dir)))
 
 
 def residual_range(spark, data_dir):
+    """Smallest and largest training residual."""
     return training_residuals(spark, data_dir).agg(
         F.min("residual").alias("min_residual"), F.max("residual").alias("max_residual"))
 
 
 def training_metrics(spark, data_dir):
+    """In-sample rows, RMSE, R² and optimizer iterations of the delay model."""
     fitted = _train(spark, data_dir)
     scored = fitted.model.transform(_training_rows(spark, data_dir))
     return evaluate(scored, LABEL, mdl.PREDICTION).select(
@@ -243,9 +250,15 @@ def training_metrics(spark, data_dir):
 
 
 def save_and_reload_model(spark, data_dir):
-    """Predictions on test rows from the fitted model and from its saved copy, side by side."""
+    """Predictions on test rows from the fitted model and from its saved copy, side by side.
+
+    The fitted model is written to a folder (replacing whatever model is
+    there) and read back by a separate loader.
+    """
     fitted = _train(spark, data_dir)
-    reloaded = mdl.load_model(fitted.model_dir)
+    folder = os.path.join(new_work_dir(spark, "saved-delay-model"), "model")
+    mdl.save_model(fitted.model, folder)
+    reloaded = mdl.load_model(folder)
     test = trn.split_flights(read_flights(spark, data_dir)).filter(F.col(trn.SPLIT) == "test")
     first = fitted.model.transform(test).select(
         *PREPARED_COLUMNS, F.col(mdl.PREDICTION).alias("prediction_fitted"))
@@ -260,6 +273,7 @@ def score_recent_flights(spark, data_dir):
 
 
 def score_error_by_carrier(spark, data_dir):
+    """Scored feed rows, RMSE and mean signed error per carrier."""
     return error_by(score_recent_flights(spark, data_dir), ["UniqueCarrier"], LABEL,
                     mdl.PREDICTION)
 
