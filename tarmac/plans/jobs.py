@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import model as mdl
 from tarmac.operators import training as trn
 from tarmac.operators.cleaning import PreparedFlights, prepare_flights
-from tarmac.sources.extracts import parse_extract_lines, read_extract_files, write_extract_records
+from tarmac.sources.extracts import parse_extract_lines, read_flights_csv, write_extract_records
 
 
 def _read_input(spark: SparkSession, path: str) -> DataFrame:
@@ -40,8 +40,9 @@ def prepare_extracts_job(spark: SparkSession, lines_path: str, out_dir: str,
     Writes ``records`` and ``bad_lines`` first, then ``prepared`` and
     ``audit`` from the written records.
     """
-    lines = read_extract_files(spark, lines_path) if from_files else _read_input(spark, lines_path)
-    written = write_extract_records(parse_extract_lines(lines), out_dir)
+    parsed = (read_flights_csv(spark, lines_path) if from_files
+              else parse_extract_lines(_read_input(spark, lines_path)))
+    written = write_extract_records(parsed, out_dir)
     records = written.records.drop("file_name", "line_no")
     return write_prepared(prepare_flights(records), out_dir)
 

@@ -133,6 +133,16 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
         "line")
 
 
+def read_flights_csv(spark: SparkSession, path: str, columns=RAW_COLUMNS) -> ExtractRecords:
+    """Raw flight records of the comma-separated files under ``path``.
+
+    Each file's own header decides which field goes to which column, so
+    files written with different column orders load together; lines that
+    cannot be records come back as ``bad_lines``.
+    """
+    return parse_extract_lines(read_extract_files(spark, path), columns)
+
+
 def write_extract_records(parsed: ExtractRecords, out_dir: str,
                           columns=RAW_COLUMNS) -> ExtractRecords:
     """Write records and bad lines as Parquet tables below ``out_dir``; return the written tables.

@@ -7,7 +7,7 @@ from compare import assert_same_rows
 from extract_rules import load
 from rows import VALID
 from tarmac.schema import RAW_COLUMNS
-from tarmac.sources.extracts import parse_extract_lines, read_extract_files
+from tarmac.sources.extracts import parse_extract_lines, read_extract_files, read_flights_csv
 from tarmac.sources.tables import read_csv_lines
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
@@ -81,7 +81,7 @@ def test_files_on_disk_round_trip(spark):
     for f, text in by_file.items():
         with open(os.path.join(folder, f), "w", newline="") as out:
             out.write("\r\n".join(text) + "\r\n")
-    from_disk = parse_extract_lines(read_extract_files(spark, folder))
+    from_disk = read_flights_csv(spark, folder)
     in_memory = parse_extract_lines(spark.createDataFrame(lines, LINES_SCHEMA))
     def keyed(records):
         return sorted((os.path.basename(r.file_name), *r[1:]) for r in records.collect())
