@@ -68,3 +68,21 @@ def test_flight_dates_count_late_records_under_their_date(spark, sf01):
             F.col("DayofMonth").try_cast("int"))) > 1).count()
     assert late > 0
     assert got.select(F.min("flight_date")).first()[0].year == 2008
+
+
+def test_scoring_stream_restarts_and_matches_batch(spark, sf01):
+    from tarmac.operators import model as mdl
+    from tarmac.operators import training as trn
+    from tarmac.sources.tables import read_flights
+    fitted = trn.train(read_flights(spark, sf01), tempfile.mkdtemp(prefix="stream-model-"))
+    model = mdl.load_model(fitted.model_dir)
+    folder = _split_feed(spark, sf01)
+    inbox = tempfile.mkdtemp(prefix="score-inbox-")
+    work = tempfile.mkdtemp(prefix="score-stream-")
+    table, checkpoint = os.path.join(work, "scored"), os.path.join(work, "checkpoint")
+    for p in range(3):
+        _arrive(folder, inbox, p)
+        fd.append_to_table(fd.scored_feed(fd.read_feed(spark, inbox), model), table,
+                           checkpoint).awaitTermination()
+    batch = trn.score_feed(read_recent_flights(spark, sf01), model).predictions
+    assert_same_rows(spark.read.parquet(table), [tuple(r) for r in batch.collect()])
