@@ -15,26 +15,36 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tarmac.functions.calendar import flight_date
 from tarmac.operators.cleaning import (
     audit_cancellation_code, filter_not_cancelled, prepare_flights)
 from tarmac.operators.model import PREDICTION
 from tarmac.operators.training import prepare_feed
-from tarmac.schema import FEED_TIMESTAMP, LABEL, PREPARED_COLUMNS
+from tarmac.schema import FEED_TIMESTAMP, LABEL, PREPARED_COLUMNS, RAW_COLUMNS
+
+
+def feed_schema() -> StructType:
+    """The feed's columns: the 29 raw text columns and ``received_at``."""
+    return StructType([StructField(c, StringType()) for c in RAW_COLUMNS]
+                      + [StructField(FEED_TIMESTAMP, TimestampType())])
 
 
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None,
+              schema: StructType | None = None) -> DataFrame:
     """Stream of raw feed records from the files arriving in ``folder``.
 
-    The schema is taken once from the files present at start, as a stream
-    source needs a fixed schema.
+    A stream source needs a fixed schema: ``schema`` if given (use
+    :func:`feed_schema` for a folder that is still empty), otherwise the
+    schema of the files present at start.
     """
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    schema = reader.parquet(folder).schema
+    if schema is None:
+        reader = spark.read
+        if file_glob:
+            reader = reader.option("pathGlobFilter", file_glob)
+        schema = reader.parquet(folder).schema
     stream = spark.readStream.schema(schema)
     if file_glob:
         stream = stream.option("pathGlobFilter", file_glob)

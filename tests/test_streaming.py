@@ -38,6 +38,9 @@ def test_restart_appends_each_row_once(spark, sf01):
     table, audit = os.path.join(work, "prepared"), os.path.join(work, "audit")
     checkpoints = os.path.join(work, "checkpoints")
     counts = os.path.join(work, "by_carrier")
+    stream = fd.read_feed(spark, inbox, max_files_per_trigger=1, schema=fd.feed_schema())
+    for q in fd.run_prepare(stream, table, audit, checkpoints):
+        q.awaitTermination()
     for p in range(3):
         _arrive(folder, inbox, p)
         stream = fd.read_feed(spark, inbox, max_files_per_trigger=1)
