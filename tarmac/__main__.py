@@ -41,16 +41,16 @@ def main(argv=None) -> None:
     elif args.job == "tune":
         jobs.tune_job(spark, p[0], p[1])
     elif args.job == "stream-prepare":
-        feed = fd.read_feed(spark, p[0])
+        feed = fd.read_feed(spark, p[0], schema=fd.feed_schema())
         queries = fd.run_prepare(feed, os.path.join(p[1], "prepared"), os.path.join(p[1], "audit"),
                                  os.path.join(p[1], "checkpoints"), available_now=args.once)
         for q in queries:
             q.awaitTermination()
     elif args.job == "stream-score":
         model = mdl.load_model(p[1])
-        q = fd.append_to_table(fd.scored_feed(fd.read_feed(spark, p[0]), model),
-                               os.path.join(p[2], "scored"), os.path.join(p[2], "checkpoint"),
-                               available_now=args.once)
+        feed = fd.read_feed(spark, p[0], schema=fd.feed_schema())
+        q = fd.append_to_table(fd.scored_feed(feed, model), os.path.join(p[2], "scored"),
+                               os.path.join(p[2], "checkpoint"), available_now=args.once)
         q.awaitTermination()
     else:
         parser.error(f"unknown job {args.job}")
