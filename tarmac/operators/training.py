@@ -34,11 +34,12 @@ def split_flights(raw: DataFrame, seed: int = 42, weights=(0.8, 0.2)) -> DataFra
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and return the written table.
+    """Write ``df`` as Parquet to the new folder ``path`` and return the written table.
 
-    Reading back cuts the lineage: later use does not recompute the job.
+    Reading back cuts the lineage: later use does not recompute the job. An
+    existing folder is never replaced; the write fails instead.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

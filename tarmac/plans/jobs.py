@@ -1,11 +1,13 @@
 """Batch jobs with input paths, as a scheduler or ``python -m tarmac`` runs them.
 
-Every job reads its input, writes its tables below ``out_dir`` and returns
-the written tables, so a later step reads results instead of recomputing
-them.
+Every job reads its input, writes its tables into a new run folder below
+``out_dir`` (``out_dir/run-<id>``, so an earlier run's output is never
+touched) and returns the written tables, so a later step reads results
+instead of recomputing them.
 """
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,18 +21,23 @@ def _read_input(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_folder(out_dir: str) -> str:
+    """A new folder for one run of a job below ``out_dir``."""
+    return os.path.join(out_dir, f"run-{uuid.uuid4().hex}")
+
+
 def write_prepared(prepared: PreparedFlights, out_dir: str) -> PreparedFlights:
     """Write the prepared table and its audit side table; return the written tables."""
     spark = prepared.prepared.sparkSession
     p, a = os.path.join(out_dir, "prepared"), os.path.join(out_dir, "audit")
-    prepared.prepared.write.mode("overwrite").parquet(p)
-    prepared.audit.write.mode("overwrite").parquet(a)
+    prepared.prepared.write.mode("errorifexists").parquet(p)
+    prepared.audit.write.mode("errorifexists").parquet(a)
     return PreparedFlights(spark.read.parquet(p), spark.read.parquet(a))
 
 
 def prepare_job(spark: SparkSession, flights_path: str, out_dir: str) -> PreparedFlights:
     """Raw records (Parquet) → ``prepared`` and ``audit`` tables."""
-    return write_prepared(prepare_flights(_read_input(spark, flights_path)), out_dir)
+    return write_prepared(prepare_flights(_read_input(spark, flights_path)), run_folder(out_dir))
 
 
 def prepare_extracts_job(spark: SparkSession, lines_path: str, out_dir: str,
@@ -42,29 +49,32 @@ def prepare_extracts_job(spark: SparkSession, lines_path: str, out_dir: str,
     """
     parsed = (read_flights_csv(spark, lines_path) if from_files
               else parse_extract_lines(_read_input(spark, lines_path)))
-    written = write_extract_records(parsed, out_dir)
+    run = run_folder(out_dir)
+    written = write_extract_records(parsed, run)
     records = written.records.drop("file_name", "line_no")
-    return write_prepared(prepare_flights(records), out_dir)
+    return write_prepared(prepare_flights(records), run)
 
 
 def train_job(spark: SparkSession, flights_path: str, out_dir: str,
               spec: mdl.DelayModelSpec = mdl.DelayModelSpec(), seed: int = 42) -> trn.TrainResult:
-    """Fit, save (``out_dir/model``) and evaluate (``out_dir/report``) the delay model."""
-    return trn.train(_read_input(spark, flights_path), out_dir, spec, seed)
+    """Fit, save (``<run>/model``) and evaluate (``<run>/report``) the delay model."""
+    return trn.train(_read_input(spark, flights_path), run_folder(out_dir), spec, seed)
 
 
 def score_job(spark: SparkSession, feed_path: str, model_dir: str, out_dir: str) -> trn.ScoreResult:
     """Load a saved model, score feed records, write ``predictions`` and ``report``."""
     model = mdl.load_model(model_dir)
     result = trn.score_feed(_read_input(spark, feed_path), model)
-    predictions = trn.write_table(result.predictions, os.path.join(out_dir, "predictions"))
-    report = trn.write_table(result.report, os.path.join(out_dir, "report"))
+    run = run_folder(out_dir)
+    predictions = trn.write_table(result.predictions, os.path.join(run, "predictions"))
+    report = trn.write_table(result.report, os.path.join(run, "report"))
     return trn.ScoreResult(predictions, report)
 
 
 def tune_job(spark: SparkSession, flights_path: str, out_dir: str,
              spec: mdl.DelayModelSpec = mdl.DelayModelSpec(), seed: int = 42) -> trn.TuneResult:
     """Cross-validate the regularization grid, refit and save the winner, report both splits."""
-    result = trn.tune(_read_input(spark, flights_path), out_dir, spec, seed=seed)
-    trn.write_table(result.report, os.path.join(out_dir, "report"))
+    run = run_folder(out_dir)
+    result = trn.tune(_read_input(spark, flights_path), run, spec, seed=seed)
+    trn.write_table(result.report, os.path.join(run, "report"))
     return result

@@ -58,7 +58,7 @@ def stream_delay_by_carrier(spark, data_dir):
     table = os.path.join(work, "by_carrier")
     _drain(fd.publish_snapshot(fd.delay_by_carrier(_feed(spark, data_dir)), table,
                                os.path.join(work, "checkpoint")))
-    return spark.read.parquet(table)
+    return fd.read_snapshot(spark, table)
 
 
 def stream_flight_counts_by_date(spark, data_dir):
@@ -66,7 +66,7 @@ def stream_flight_counts_by_date(spark, data_dir):
     table = os.path.join(work, "by_date")
     _drain(fd.publish_snapshot(fd.flight_counts_by_date(_feed(spark, data_dir)), table,
                                os.path.join(work, "checkpoint")))
-    return spark.read.parquet(table)
+    return fd.read_snapshot(spark, table)
 
 
 

@@ -156,8 +156,8 @@ def write_extract_records(parsed: ExtractRecords, out_dir: str,
     if parsed.classified is not None:
         shared = _outputs(parsed.classified.persist(StorageLevel.MEMORY_AND_DISK), columns)
     try:
-        shared.records.write.mode("overwrite").parquet(rec_path)
-        shared.bad_lines.write.mode("overwrite").parquet(bad_path)
+        shared.records.write.mode("errorifexists").parquet(rec_path)
+        shared.bad_lines.write.mode("errorifexists").parquet(bad_path)
     finally:
         if shared.classified is not None:
             shared.classified.unpersist()

@@ -31,6 +31,10 @@ def feed_schema() -> StructType:
                       + [StructField(FEED_TIMESTAMP, TimestampType())])
 
 
+# Partition column of published aggregate snapshots: the micro-batch id.
+SNAPSHOT = "batch"
+
+
 def read_feed(spark: SparkSession, folder: str, file_glob: str | None = None,
               max_files_per_trigger: int | None = None,
               schema: StructType | None = None) -> DataFrame:
@@ -103,13 +107,18 @@ def append_to_table(rows: DataFrame, table_dir: str, checkpoint_dir: str,
 
 def publish_snapshot(aggregate: DataFrame, table_dir: str, checkpoint_dir: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Keep ``table_dir`` equal to the complete result of a running aggregate.
+    """Publish the complete result of a running aggregate after every micro-batch.
 
-    Each micro-batch rewrites the whole (small) result; a batch replayed
-    after a failure writes the same rows again, so nothing is counted twice.
+    Each micro-batch writes the whole (small) result as its own partition
+    ``batch=<id>`` of ``table_dir``; earlier snapshots stay untouched, so a
+    reader never sees a table being replaced. A batch replayed after a
+    failure rewrites only its own partition with the same rows, so nothing
+    is counted twice. :func:`read_snapshot` returns the latest result.
     """
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(SNAPSHOT, F.lit(batch_id).cast("bigint")).write
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy(SNAPSHOT).parquet(table_dir))
 
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
@@ -118,6 +127,13 @@ def publish_snapshot(aggregate: DataFrame, table_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest complete result written by :func:`publish_snapshot`."""
+    snapshots = spark.read.parquet(table_dir)
+    latest = snapshots.agg(F.max(SNAPSHOT)).first()[0]
+    return snapshots.filter(F.col(SNAPSHOT) == F.lit(latest)).drop(SNAPSHOT)
+
+
 class FeedTables(NamedTuple):
     prepared: StreamingQuery
     audit: StreamingQuery

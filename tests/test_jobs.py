@@ -27,13 +27,18 @@ def test_extract_job_from_lines_table(spark, sf001):
     out = tempfile.mkdtemp(prefix="extract-job-")
     result = jobs.prepare_extracts_job(spark, table_path(sf001, "csv_lines"), out)
     assert result.prepared.count() > 0
-    assert os.path.isdir(os.path.join(out, "bad_lines"))
+    (run,) = os.listdir(out)
+    assert os.path.isdir(os.path.join(out, run, "bad_lines"))
 
 
 def test_command_line_prepare(spark, sf001):
     from tarmac.__main__ import main
     out = tempfile.mkdtemp(prefix="cli-")
     main(["prepare", table_path(sf001, "flights"), out])
-    prepared = spark.read.parquet(os.path.join(out, "prepared"))
-    assert prepared.count() > 0 and "RushHour" in prepared.columns
-    assert os.path.isdir(os.path.join(out, "audit"))
+    main(["prepare", table_path(sf001, "flights"), out])
+    runs = [os.path.join(out, d) for d in os.listdir(out)]
+    assert len(runs) == 2
+    for run in runs:
+        prepared = spark.read.parquet(os.path.join(run, "prepared"))
+        assert prepared.count() > 0 and "RushHour" in prepared.columns
+        assert os.path.isdir(os.path.join(run, "audit"))

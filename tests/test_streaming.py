@@ -53,7 +53,8 @@ def test_restart_appends_each_row_once(spark, sf01):
     assert_same_rows(spark.read.parquet(table), [tuple(r) for r in batch.prepared.collect()])
     assert_same_rows(spark.read.parquet(audit), [tuple(r) for r in batch.audit.collect()])
     want = prof.mean_delay_by(batch.prepared, ["UniqueCarrier"])
-    assert_same_rows(spark.read.parquet(counts), [tuple(r) for r in want.collect()])
+    assert_same_rows(fd.read_snapshot(spark, counts), [tuple(r) for r in want.collect()])
+    assert spark.read.parquet(counts).select("batch").distinct().count() >= 3
 
 
 def test_flight_dates_count_late_records_under_their_date(spark, sf01):
@@ -62,7 +63,7 @@ def test_flight_dates_count_late_records_under_their_date(spark, sf01):
     table = os.path.join(work, "by_date")
     fd.publish_snapshot(fd.flight_counts_by_date(stream), table,
                         os.path.join(work, "checkpoint")).awaitTermination()
-    got = spark.read.parquet(table)
+    got = fd.read_snapshot(spark, table)
     prepared = prepare_flights(read_recent_flights(spark, sf01)).prepared
     assert got.agg(F.sum("flights")).first()[0] <= prepared.count()
     late = read_recent_flights(spark, sf01).filter(
