@@ -138,9 +138,16 @@ def kept_categoricals(model: PipelineModel) -> list:
     return kept
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Write all fitted stages to ``path``, replacing any model already there."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> str:
+    """Write all fitted stages to ``path``.
+
+    With ``replace`` a model already at ``path`` is replaced; otherwise an
+    existing folder makes the save fail, so nothing is removed by accident.
+    """
+    writer = model.write()
+    if replace:
+        writer = writer.overwrite()
+    writer.save(path)
     return path
 
 

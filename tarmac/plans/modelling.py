@@ -252,8 +252,8 @@ def training_metrics(spark, data_dir):
 def save_and_reload_model(spark, data_dir):
     """Predictions on test rows from the fitted model and from its saved copy, side by side.
 
-    The fitted model is written to a folder (replacing whatever model is
-    there) and read back by a separate loader.
+    The fitted model is written to a new folder and read back by a separate
+    loader; ``save_model(..., replace=True)`` replaces a model in place.
     """
     fitted = _train(spark, data_dir)
     folder = os.path.join(new_work_dir(spark, "saved-delay-model"), "model")

@@ -154,5 +154,7 @@ def test_scoring_drops_unseen_and_has_no_shuffle(spark, sf001, fitted):
 def test_save_replaces_earlier_model(spark, fitted):
     folder = os.path.join(tempfile.mkdtemp(prefix="save-"), "m")
     mdl.save_model(fitted.model, folder)
-    mdl.save_model(fitted.model, folder)
+    with pytest.raises(Exception):
+        mdl.save_model(fitted.model, folder)
+    mdl.save_model(fitted.model, folder, replace=True)
     assert mdl.load_model(folder).stages[-1].coefficients == fitted.model.stages[-1].coefficients
