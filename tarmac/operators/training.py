@@ -98,8 +98,8 @@ def train(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec()
           seed: int = 42) -> TrainResult:
     """Split, fit on the training rows, save the model and report accuracy per split.
 
-    Writes ``<work_dir>/model`` (replacing any earlier model) and
-    ``<work_dir>/report``. Only the columns the model reads are persisted.
+    Writes ``<work_dir>/model`` and ``<work_dir>/report`` (new folders). Only
+    the columns the model reads are persisted.
     """
     data = persist(split_flights(raw, seed).select(*model_columns(spec), SPLIT))
     try:
