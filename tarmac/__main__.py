@@ -1,7 +1,8 @@
 """Command line: ``python -m tarmac JOB ...`` (or through ``spark-submit``).
 
-Jobs:
-  prepare FLIGHTS OUT             clean raw records into OUT/prepared and OUT/audit
+Jobs (each writes into a new folder OUT/run-<id>):
+  prepare FLIGHTS OUT             clean raw records into prepared and audit tables
+  profile FLIGHTS OUT             cleaning report, delay profile, delay by carrier and month
   prepare-extracts LINES OUT      load extract lines (or --files CSV folder) and clean them
   train FLIGHTS OUT               fit, save (OUT/model) and evaluate (OUT/report)
   score FEED MODEL OUT            score feed records with a saved model
@@ -32,6 +33,8 @@ def main(argv=None) -> None:
     p = args.paths
     if args.job == "prepare":
         jobs.prepare_job(spark, p[0], p[1])
+    elif args.job == "profile":
+        jobs.profile_job(spark, p[0], p[1])
     elif args.job == "prepare-extracts":
         jobs.prepare_extracts_job(spark, p[0], p[1], from_files=args.files)
     elif args.job == "train":

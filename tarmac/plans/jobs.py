@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import model as mdl
 from tarmac.operators import training as trn
-from tarmac.operators.cleaning import PreparedFlights, prepare_flights
+from tarmac.operators.cleaning import PreparedFlights, cleaning_report, prepare_flights
+from tarmac.operators.profiling import mean_delay_by, profile_flights
 from tarmac.sources.extracts import parse_extract_lines, read_flights_csv, write_extract_records
 
 
@@ -78,3 +79,22 @@ def tune_job(spark: SparkSession, flights_path: str, out_dir: str,
     result = trn.tune(_read_input(spark, flights_path), run, spec, seed=seed)
     trn.write_table(result.report, os.path.join(run, "report"))
     return result
+
+
+def profile_job(spark: SparkSession, flights_path: str, out_dir: str) -> dict:
+    """Raw records → ``cleaning_report``, ``profile`` and ``delay_by_carrier_and_month`` tables.
+
+    The records are cleaned and written once; the three profiles then read
+    the written prepared table.
+    """
+    run = run_folder(out_dir)
+    raw = _read_input(spark, flights_path)
+    prepared = write_prepared(prepare_flights(raw), run).prepared
+    return {
+        "cleaning_report": trn.write_table(cleaning_report(raw),
+                                           os.path.join(run, "cleaning_report")),
+        "profile": trn.write_table(profile_flights(prepared), os.path.join(run, "profile")),
+        "delay_by_carrier_and_month": trn.write_table(
+            mean_delay_by(prepared, ["UniqueCarrier", "Month"]),
+            os.path.join(run, "delay_by_carrier_and_month")),
+    }

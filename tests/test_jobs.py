@@ -42,3 +42,15 @@ def test_command_line_prepare(spark, sf001):
         prepared = spark.read.parquet(os.path.join(run, "prepared"))
         assert prepared.count() > 0 and "RushHour" in prepared.columns
         assert os.path.isdir(os.path.join(run, "audit"))
+
+
+def test_profile_job(spark, sf001):
+    out = tempfile.mkdtemp(prefix="profile-job-")
+    tables = jobs.profile_job(spark, table_path(sf001, "flights"), out)
+    stages = {r.stage: r.rows for r in tables["cleaning_report"].collect()}
+    per_dimension = {}
+    for r in tables["profile"].collect():
+        per_dimension[r.dimension] = per_dimension.get(r.dimension, 0) + r.flights
+    assert set(per_dimension.values()) == {stages["complete"]}
+    assert tables["delay_by_carrier_and_month"].agg({"flights": "sum"}).first()[0] == \
+        stages["complete"]
