@@ -14,7 +14,7 @@ from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators import training as trn
 from tarmac.operators.cleaning import model_ready, prepare_flights
-from tarmac.operators.joins import small_side
+from tarmac.operators.joins import BROADCAST_MAX_ROWS, small_side
 from tarmac.operators.correlation import label_correlation as correlate, strongest
 from tarmac.operators.metrics import error_by, evaluation_report as evaluate
 from tarmac.plans.sql_text import MODEL_READY, int_text, prepared_sql, with_prepared
@@ -302,7 +302,8 @@ def _unseen_sql() -> str:
 SKIP_UNSEEN_CATEGORIES_SQL = _unseen_sql()
 
 
-def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS):
+def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS,
+                           broadcast_max_rows: int = BROADCAST_MAX_ROWS):
     """Feed records a model fitted on history cannot score, with the columns at fault.
 
     The vocabulary of each column comes from the model-ready historical
@@ -311,7 +312,7 @@ def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS):
     pass with no shuffle; each check is a left join on one column.
     """
     vocabulary = small_side(feat.category_counts(_ready(spark, data_dir), columns).select(
-        "column_name", "value"))
+        "column_name", "value"), broadcast_max_rows)
     rows = trn.prepare_feed(read_recent_flights(spark, data_dir))
     for i, c in enumerate(columns):
         seen = vocabulary.filter(F.col("column_name") == c).select(
