@@ -111,3 +111,20 @@ def test_line_numbers_across_many_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted(expected)
     assert ids == len(expected)
+
+
+def test_header_join_without_broadcast(spark, sf01):
+    lines = read_csv_lines(spark, sf01)
+    records, bad = load([tuple(r) for r in lines.collect()])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        parsed = parse_extract_lines(lines)
+        parsed.records.write.format("noop").mode("overwrite").save()
+        plan = parsed.records._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert_same_rows(parsed.records, records)
+        assert_same_rows(parsed.bad_lines, bad)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
