@@ -158,3 +158,19 @@ def test_save_replaces_earlier_model(spark, fitted):
         mdl.save_model(fitted.model, folder)
     mdl.save_model(fitted.model, folder, replace=True)
     assert mdl.load_model(folder).stages[-1].coefficients == fitted.model.stages[-1].coefficients
+
+
+def test_held_out_accuracy(fitted):
+    report = {r.split: r for r in fitted.report.collect()}
+    train, test = report["train"], report["test"]
+    assert test.scored > 0 and test.r2 > 0.8
+    assert abs(test.rmse - train.rmse) < 0.25 * train.rmse
+
+
+def test_residuals_agree_with_metrics(spark, sf001, fitted):
+    train = trn.split_flights(read_flights(spark, sf001)).filter("split = 'train'")
+    res = mdl.residuals(fitted.model.transform(train)).toPandas()
+    report = {r.split: r for r in fitted.report.collect()}["train"]
+    assert abs(res["residual"].mean()) < 1e-6 * max(1.0, res["ArrDelay"].abs().mean()) + 0.05
+    assert np.sqrt((res["residual"] ** 2).mean()) == pytest.approx(report.rmse, rel=1e-9)
+    assert res["residual"].min() <= 0 <= res["residual"].max()
