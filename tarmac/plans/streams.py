@@ -7,8 +7,8 @@ Tables and checkpoints live below a fresh folder of the shared work root.
 import os
 
 from tarmac.operators import model as mdl
+from tarmac.plans.model_store import delay_model
 from tarmac.plans.sql_text import NOT_CANCELLED, STRAY_CODE, flight_date, prepared_sql
-from tarmac.plans.modelling import _train
 from tarmac.session import new_work_dir
 from tarmac.sources.tables import FLIGHTS_RECENT
 from tarmac.streaming import feed as fd
@@ -44,8 +44,12 @@ def stream_audit_cancellation_codes(spark, data_dir):
 
 
 def stream_score_flights(spark, data_dir):
-    """Train and save a model on history, load it once, and score the feed continuously."""
-    model = mdl.load_model(_train(spark, data_dir).model_dir)
+    """Load the delay model of the history once and score the feed continuously.
+
+    The model is the one ``train_delay_model`` saved for these tables, trained
+    first if there is none yet.
+    """
+    model = mdl.load_model(delay_model(spark, data_dir).model_dir)
     work = new_work_dir(spark, "stream-score")
     table = os.path.join(work, "scored")
     _drain(fd.append_to_table(fd.scored_feed(_feed(spark, data_dir), model), table,
