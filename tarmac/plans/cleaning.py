@@ -25,6 +25,7 @@ DROP_LEAKAGE_COLUMNS_SQL = f"SELECT {', '.join(_KEPT)} FROM flights"
 
 
 def drop_leakage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records without the ten columns only known after take-off."""
     return cl.drop_leakage_columns(read_flights(spark, data_dir))
 
 
@@ -32,6 +33,7 @@ FILTER_NOT_CANCELLED_SQL = f"SELECT * FROM flights WHERE {NOT_CANCELLED}"
 
 
 def filter_not_cancelled(spark, data_dir):
+    """Raw records whose cancellation flag reads as the integer 0."""
     return cl.filter_not_cancelled(read_flights(spark, data_dir))
 
 
@@ -39,6 +41,7 @@ AUDIT_CANCELLATION_CODE_SQL = f"SELECT * FROM flights WHERE {NOT_CANCELLED} AND
 
 
 def audit_cancellation_code(spark, data_dir):
+    """Flights not cancelled that still carry a cancellation code (reported, not removed)."""
     return cl.audit_cancellation_code(cl.filter_not_cancelled(read_flights(spark, data_dir)))
 
 
@@ -47,6 +50,7 @@ DROP_NULL_ROWS_SQL = (f"SELECT {', '.join(_CHECKED)} FROM flights WHERE {NOT_CAN
 
 
 def drop_null_rows(spark, data_dir):
+    """Not-cancelled records without leakage or cancellation columns, and without NULLs."""
     raw = read_flights(spark, data_dir)
     kept = cl.drop_cancellation_columns(cl.filter_not_cancelled(cl.drop_leakage_columns(raw)))
     return cl.drop_null_rows(kept)
@@ -57,6 +61,7 @@ CAST_NUMERIC_COLUMNS_SQL = "SELECT " + ", ".join(
 
 
 def cast_numeric_columns(spark, data_dir):
+    """Raw records with the six numeric text columns converted to integers."""
     return cl.cast_numeric_columns(read_flights(spark, data_dir))
 
 
@@ -81,6 +86,7 @@ RUSH_HOUR_BAND_SQL = (
 
 
 def rush_hour_band(spark, data_dir):
+    """Rush-hour band of every distinct scheduled departure clock text."""
     return (read_flights(spark, data_dir).select("CRSDepTime").distinct()
             .select("CRSDepTime", clock_expr("CRSDepTime").alias("crs_dep_minutes"),
                     rush_hour_band_of_clock("CRSDepTime").alias("RushHour")))
@@ -91,6 +97,7 @@ DAY_TYPE_SQL = (f"SELECT Month, DayofMonth, {day_type_sql('Month', 'DayofMonth')
 
 
 def day_type(spark, data_dir):
+    """Day type of every distinct month and day-of-month text pair."""
     return (read_flights(spark, data_dir).select("Month", "DayofMonth").distinct()
             .select("Month", "DayofMonth", day_type_expr("Month", "DayofMonth").alias("TypeDAY")))
 
@@ -106,11 +113,13 @@ WEEKDAY_NAME_SQL = _name_sql("DayOfWeek", WEEKDAY_NAMES, "weekday_name")
 
 
 def month_name(spark, data_dir):
+    """English name of every distinct month text."""
     return (read_flights(spark, data_dir).select("Month").distinct()
             .select("Month", month_name_expr("Month").alias("month_name")))
 
 
 def weekday_name(spark, data_dir):
+    """English name of every distinct weekday text (1 is Monday)."""
     return (read_flights(spark, data_dir).select("DayOfWeek").distinct()
             .select("DayOfWeek", weekday_name_expr("DayOfWeek").alias("weekday_name")))
 
@@ -152,4 +161,5 @@ CLEANING_REPORT_SQL = _cleaning_report_sql()
 
 
 def cleaning_report(spark, data_dir):
+    """Rows left after each cleaning stage, from one pass over the raw records."""
     return cl.cleaning_report(read_flights(spark, data_dir))

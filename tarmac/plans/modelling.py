@@ -49,6 +49,7 @@ STRING_INDEX_SQL = _vocab_sql()
 
 
 def string_index(spark, data_dir):
+    """Vocabulary of each categorical model column, numbered by falling frequency."""
     return feat.string_index(_ready(spark, data_dir))
 
 
@@ -59,6 +60,7 @@ ONE_HOT_ENCODE_SQL = (
 
 
 def one_hot_encode(spark, data_dir):
+    """One-hot slot of each category; the least frequent value of a column has none."""
     return feat.one_hot_slots(string_index(spark, data_dir))
 
 
@@ -72,6 +74,7 @@ PRUNE_CONSTANT_CATEGORICALS_SQL = (
 
 
 def prune_constant_categoricals(spark, data_dir):
+    """Which categorical columns hold at least two values, and their feature order."""
     return feat.prune_constant_categoricals(_ready(spark, data_dir))
 
 
@@ -94,6 +97,7 @@ ASSEMBLE_FEATURES_SQL = _layout_sql()
 
 
 def assemble_features(spark, data_dir):
+    """Source column and category of every feature-vector position."""
     return feat.feature_layout(string_index(spark, data_dir), CATEGORICAL_COLUMNS, NUMERIC_FEATURES)
 
 
@@ -133,11 +137,13 @@ SELECT_NUMERIC_FEATURES_SQL = (
 
 
 def label_correlation(spark, data_dir):
+    """Pearson correlation of arrival delay with each candidate column."""
     return correlate(_ready(spark, data_dir), _CORR_COLUMNS, LABEL,
                      integer_text_columns=CALENDAR_CANDIDATES)
 
 
 def select_numeric_features(spark, data_dir, k: int = 3):
+    """The three candidates most correlated with arrival delay."""
     return strongest(correlate(_ready(spark, data_dir), NUMERIC_CANDIDATES, LABEL), k)
 
 
@@ -158,6 +164,7 @@ def rmse(spark, data_dir):
 
 
 def evaluation_report(spark, data_dir):
+    """Pairs, RMSE and R² of departure delay taken as a prediction of arrival delay."""
     return evaluate(prepare_flights(read_flights(spark, data_dir)).prepared, LABEL, "DepDelay")
 
 
@@ -343,4 +350,5 @@ def cross_validate(spark, data_dir):
 
 
 def tune_delay_model(spark, data_dir):
+    """Cross-validate the regularization grid, refit the winner, report train and test."""
     return _tune(spark, data_dir).report

@@ -10,6 +10,7 @@ from tarmac.sources.tables import read_flights
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared flights of ``data_dir`` (lazy; cleaned on every use)."""
     return prepare_flights(read_flights(spark, data_dir)).prepared
 
 
@@ -28,46 +29,57 @@ MEAN_DELAY_BY_CARRIER_AND_MONTH_SQL = mean_delay_sql(["UniqueCarrier", "Month"])
 
 
 def mean_delay_by_weekday(spark, data_dir):
+    """Flights and mean arrival delay per weekday text."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["DayOfWeek"])
 
 
 def mean_delay_by_month(spark, data_dir):
+    """Flights and mean arrival delay per month text."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["Month"])
 
 
 def mean_delay_by_day_of_month(spark, data_dir):
+    """Flights and mean arrival delay per day-of-month text."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["DayofMonth"])
 
 
 def mean_delay_by_origin(spark, data_dir):
+    """Flights and mean arrival delay per departure airport."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["Origin"])
 
 
 def mean_delay_by_dest(spark, data_dir):
+    """Flights and mean arrival delay per arrival airport."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["Dest"])
 
 
 def mean_delay_by_aircraft(spark, data_dir):
+    """Flights and mean arrival delay per tail number."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["TailNum"])
 
 
 def mean_delay_by_flight_number(spark, data_dir):
+    """Flights and mean arrival delay per flight number, pooled across carriers."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["FlightNum"])
 
 
 def mean_delay_by_carrier(spark, data_dir):
+    """Flights and mean arrival delay per carrier."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["UniqueCarrier"])
 
 
 def mean_delay_by_route(spark, data_dir):
+    """Flights and mean arrival delay per origin and destination pair."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["Origin", "Dest"])
 
 
 def mean_delay_by_rush_hour_and_day_type(spark, data_dir):
+    """Flights and mean arrival delay per rush-hour band and day type."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["RushHour", "TypeDAY"])
 
 
 def mean_delay_by_carrier_and_month(spark, data_dir):
+    """Flights and mean arrival delay per carrier and month."""
     return prof.mean_delay_by(prepared(spark, data_dir), ["UniqueCarrier", "Month"])
 
 
@@ -75,6 +87,7 @@ ROW_COUNT_SQL = with_prepared("SELECT count(*) AS prepared_rows FROM prepared")
 
 
 def row_count(spark, data_dir):
+    """Number of prepared flights."""
     return prof.row_count(prepared(spark, data_dir))
 
 
@@ -91,14 +104,17 @@ COUNT_BY_DAY_OF_MONTH_SQL = _count_by_sql("DayofMonth", 1, 31)
 
 
 def count_by_weekday(spark, data_dir):
+    """Prepared flights per weekday number 1 to 7, zero where absent."""
     return prof.count_by_number(prepared(spark, data_dir), "DayOfWeek", 1, 7)
 
 
 def count_by_month(spark, data_dir):
+    """Prepared flights per month number 1 to 12, zero where absent."""
     return prof.count_by_number(prepared(spark, data_dir), "Month", 1, 12)
 
 
 def count_by_day_of_month(spark, data_dir):
+    """Prepared flights per day-of-month number 1 to 31, zero where absent."""
     return prof.count_by_number(prepared(spark, data_dir), "DayofMonth", 1, 31)
 
 
@@ -119,6 +135,7 @@ PROFILE_FLIGHTS_SQL = _profile_sql()
 
 
 def profile_flights(spark, data_dir):
+    """Counts and mean arrival delay for every value of eight dimensions, in one table."""
     return prof.profile_flights(prepared(spark, data_dir))
 
 
@@ -128,10 +145,12 @@ GROUP_CARDINALITY_SQL = with_prepared(
 
 
 def group_cardinality(spark, data_dir):
+    """Exact numbers of aircraft, flight numbers and carriers."""
     return prof.group_cardinality(prepared(spark, data_dir))
 
 
 def approx_group_cardinality(spark, data_dir):
+    """Estimated numbers of aircraft, flight numbers and carriers."""
     return prof.approx_group_cardinality(prepared(spark, data_dir))
 
 
@@ -142,6 +161,7 @@ DISTINCT_COUNT_SQL = with_prepared(" UNION ALL ".join(
 
 
 def distinct_count(spark, data_dir):
+    """Exact number of values of each categorical model column, NULL counting once."""
     return prof.distinct_count(prepared(spark, data_dir))
 
 
@@ -151,6 +171,7 @@ APPROX_COLUMNS = ("Year", "Dest", "Origin", "RushHour", "TypeDAY", "TailNum", "F
 
 
 def approx_distinct_count(spark, data_dir):
+    """Estimated number of distinct values of eight categorical columns."""
     return prof.approx_distinct_count(prepared(spark, data_dir), APPROX_COLUMNS)
 
 

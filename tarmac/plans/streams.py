@@ -27,6 +27,7 @@ def _drain(query):
 
 
 def stream_prepare_flights(spark, data_dir):
+    """Clean the feed continuously into a table (and audit rows into another)."""
     work = new_work_dir(spark, "stream-prepare")
     tables = fd.run_prepare(_feed(spark, data_dir), os.path.join(work, "prepared"),
                             os.path.join(work, "audit"), os.path.join(work, "checkpoints"))
@@ -36,6 +37,7 @@ def stream_prepare_flights(spark, data_dir):
 
 
 def stream_audit_cancellation_codes(spark, data_dir):
+    """Divert feed records with stray cancellation codes into a quarantine table."""
     work = new_work_dir(spark, "stream-audit")
     table = os.path.join(work, "audit")
     _drain(fd.append_to_table(fd.audited_feed(_feed(spark, data_dir)), table,
@@ -58,6 +60,7 @@ def stream_score_flights(spark, data_dir):
 
 
 def stream_delay_by_carrier(spark, data_dir):
+    """Running flights and mean arrival delay per carrier over the feed."""
     work = new_work_dir(spark, "stream-carrier")
     table = os.path.join(work, "by_carrier")
     _drain(fd.publish_snapshot(fd.delay_by_carrier(_feed(spark, data_dir)), table,
@@ -66,6 +69,7 @@ def stream_delay_by_carrier(spark, data_dir):
 
 
 def stream_flight_counts_by_date(spark, data_dir):
+    """Running flights and mean arrival delay per flight date over the feed."""
     work = new_work_dir(spark, "stream-dates")
     table = os.path.join(work, "by_date")
     _drain(fd.publish_snapshot(fd.flight_counts_by_date(_feed(spark, data_dir)), table,
