@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import free_name, stored, whole_text
+from tarmac.llm.tables import free_name, stored, whole_text, with_group
 
 BLOCK_BITS = 1 << 15
 SLOTS_PER_TEXT = 16
@@ -21,7 +21,6 @@ SLOTS_PER_TEXT = 16
 # corpus of more than some 30 million texts fills its blocks more densely, so
 # more unique rows take part in the grouping; the result stays the same.
 MAX_BLOCKS = 1 << 14
-SALTS = 256
 
 
 def _slot_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,22 +84,6 @@ def flag_possible_repeats(rows: DataFrame, text: Column, flag: str) -> DataFrame
             .withColumn(flag, hit("first") & hit("second")).drop(inner, f"{inner}_filter"))
 
 
-def group_by_digest(rows: DataFrame) -> DataFrame:
-    """Add ``keep_id`` (largest ``doc_id``) and ``group_size`` per ``text_sha256``.
-
-    A group is dealt out over up to 256 salts, so that one text which makes up
-    much of the corpus is spread over as many tasks.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    groups = (salted.groupBy("text_sha256", "salt")
-              .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .groupBy("text_sha256")
-              .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"),
-                   F.collect_list("salt").alias("salts"))
-              .select("text_sha256", "keep_id", "group_size", F.explode("salts").alias("salt")))
-    return salted.join(groups, ["text_sha256", "salt"]).drop("salt")
-
-
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: which of the documents with the same text stays.
 
@@ -114,7 +97,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.sha2("text", 256).alias("text_sha256"), "repeated"), "text-digests")
     single = flagged.where(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
-    grouped = group_by_digest(flagged.where("repeated").drop("repeated"))
+    grouped = with_group(flagged.where("repeated").drop("repeated"), "text_sha256", F.max, "keep_id")
     return single.unionByName(grouped).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256")

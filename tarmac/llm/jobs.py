@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from tarmac.llm.byte_pairs import encode_documents
 from tarmac.llm.exact_dedup import exact_duplicates
 from tarmac.llm.mixing import mix_sizes
+from tarmac.llm.near_dedup import near_duplicates
+from tarmac.llm.secrets import find_secrets
+from tarmac.llm.sketches import compare_versions
 from tarmac.llm.tables import read_documents
 from tarmac.llm.token_counts import count_tokens
+from tarmac.llm.toxicity import toxicity_scores
 from tarmac.llm.warc import read_records, write_archives
 from tarmac.sources.tables import read_table
 
@@ -33,6 +37,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"), TOKENS_PER_SAMPLE)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled ones."""
+    return toxicity_scores(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words to take of each document so that sources reach their shares."""
     return mix_sizes(read_documents(spark, data_dir))
@@ -49,3 +58,18 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_duplicates(read_documents(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80% or more of their word pairs."""
+    return near_duplicates(read_documents(spark, data_dir), words=2)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold passwords, keys and other parts of credentials."""
+    return find_secrets(read_documents(spark, data_dir))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of documents and of edited versions, and how alike they are."""
+    return compare_versions(read_documents(spark, data_dir))

@@ -1,6 +1,7 @@
 """Reading corpus tables and keeping intermediate results in the shared work folder."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,3 +40,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = os.path.join(new_work_dir(spark, "llm"), purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+SALTS = 256
+
+
+def with_group(rows: DataFrame, key: str, pick: Callable[[str], Column], name: str) -> DataFrame:
+    """Add what ``pick`` chooses of each group's ``doc_id`` as ``name``, and ``group_size``.
+
+    ``pick`` is ``F.min`` or ``F.max``. Rows of one ``key`` are dealt out over up
+    to 256 salts, so that a group which makes up much of the table is spread
+    over as many tasks. Rows without a key are left out.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+    groups = (salted.groupBy(key, "salt").agg(pick("doc_id").alias(name), F.count("*").alias("group_size"))
+              .groupBy(key).agg(pick(name).alias(name), F.sum("group_size").alias("group_size"),
+                                F.collect_list("salt").alias("salts"))
+              .select(key, name, "group_size", F.explode("salts").alias("salt")))
+    return salted.join(groups, [key, "salt"]).drop("salt")

@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import stored
+from tarmac.llm.tables import stored, with_group
 from tarmac.session import new_work_dir
 
 # Shorter payloads are written in full even if repeated.
@@ -25,7 +25,7 @@ LEAST_SHARED_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 # Records closer than the gap are fetched together, up to the range size.
 GAP_BYTES, RANGE_BYTES = 1 << 16, 8 << 20
-SALTS = 256
+TASK_BYTES = 16 << 20
 
 INDEX = ("page_id long, url string, payload_digest string, payload_bytes long, record_type string, "
          "refers_to long, archive string, offset long, length long")
@@ -121,22 +121,16 @@ RECORD_ARROW = pa.schema([(name, pa.int64() if kind == "long" else pa.string())
 def mark_revisits(pages: DataFrame) -> DataFrame:
     """``page_id, url, html`` with digest, size, record type and the page referred to.
 
-    Only ids and digests are grouped, over salts so that one payload held by
-    many pages is spread out; the pages themselves then look up whether they
+    Only ids and digests are grouped, spread so that one payload held by
+    many pages doesn't meet in one task; the pages themselves then look up whether they
     are revisits.
     """
     keyed = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).select(
         "*", F.sha2("html", 256).alias("payload_digest"), F.octet_length("html").cast("long").alias("payload_bytes"))
-    shared = (keyed.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).select("page_id", "payload_digest")
-              .withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS))))
-    firsts = (shared.groupBy("payload_digest", "salt")
-              .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
-              .groupBy("payload_digest")
-              .agg(F.min("refers_to").alias("refers_to"), F.sum("pages").alias("pages"),
-                   F.collect_list("salt").alias("salts"))
-              .where("pages > 1").select("payload_digest", "refers_to", F.explode("salts").alias("salt")))
-    revisits = stored(shared.join(firsts, ["payload_digest", "salt"]).where("page_id > refers_to")
-                      .select("page_id", "payload_digest", "refers_to").distinct(), "revisits")
+    shared = keyed.where(F.col("payload_bytes") >= LEAST_SHARED_BYTES).select(
+        F.col("page_id").alias("doc_id"), "payload_digest")
+    revisits = stored(with_group(shared, "payload_digest", F.min, "refers_to").where("doc_id > refers_to")
+                      .select(F.col("doc_id").alias("page_id"), "payload_digest", "refers_to").distinct(), "revisits")
     return keyed.join(revisits, ["page_id", "payload_digest"], "left").withColumn(
         "record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
 
@@ -196,5 +190,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     refers_to, payload``; revisits have no payload of their own.
     """
     places = index.select("archive", "offset", "length")
-    return (places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    # Index rows are tiny, so the number of tasks has to follow what they point at.
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return (places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
             .mapInArrow(_read(folder), RECORD))
