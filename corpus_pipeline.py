@@ -8,7 +8,15 @@ from tarmac.llm.byte_pairs import encode_documents
 from tarmac.llm.exact_dedup import drop_exact_duplicates
 from tarmac.llm.jobs import tokenizer_file
 from tarmac.llm.mixing import mix_documents
+from tarmac.llm.near_dedup import drop_near_duplicates
 from tarmac.llm.tables import read_documents, stored
+from tarmac.llm.toxicity import drop_toxic
+from tarmac.sources.tables import read_table
+
+
+def filter_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that a classifier fitted on the labelled ones takes for toxic."""
+    return drop_toxic(docs, read_table(spark, data_dir, "labels"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -16,6 +24,11 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return drop_exact_duplicates(docs)
 
 
+def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80% of its five-word shingles."""
+    return drop_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents so that each source reaches its share of all words."""
     return mix_documents(docs)
@@ -27,7 +40,9 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("filter_toxic", filter_toxic),
     ("exact_dedup", exact_dedup),
+    ("near_dedup", near_dedup),
     ("mix_sources", mix_sources),
     ("encode", encode),
 ]
