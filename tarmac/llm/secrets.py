@@ -33,19 +33,23 @@ def _spans(kind: str, pattern: str, rank: int) -> Column:
     Matches and the stretches between them alternate, so their lengths add up
     to the places.
     """
-    quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    longer = f"and char_length(regexp_extract(x.found, '{quoted}', 2)) >= {LEAST_VALUE}" if kind == "assign" else ""
-    return F.expr(f"""
-        CASE WHEN text RLIKE '{quoted}' THEN aggregate(
-            arrays_zip(split(text, '{quoted}', -1) AS gap, regexp_extract_all(text, '{quoted}', 0) AS found),
-            named_struct('at', 0, 'spans', CAST(array() AS array<{SPAN}>)),
-            (a, x) -> named_struct(
-                'at', a.at + char_length(x.gap) + coalesce(char_length(x.found), 0),
-                'spans', CASE WHEN x.found IS NOT NULL {longer} THEN array_append(a.spans, named_struct(
-                    'start', a.at + char_length(x.gap), 'rank', {rank},
-                    'end', a.at + char_length(x.gap) + char_length(x.found), 'kind', '{kind}'))
-                    ELSE a.spans END),
-            a -> a.spans) ELSE CAST(array() AS array<{SPAN}>) END""")
+    text = F.col("text")
+    none = F.expr(f"CAST(array() AS array<{SPAN}>)")
+    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+
+    def add(so_far: Column, step: Column) -> Column:
+        start = so_far.at + F.char_length(step.gap)
+        end = start + F.coalesce(F.char_length(step.match), F.lit(0))
+        counts = step.match.isNotNull()
+        if kind == "assign":
+            counts &= F.char_length(F.regexp_extract(step.match, pattern, 2)) >= LEAST_VALUE
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+        return F.struct(end.alias("at"), F.when(counts, F.array_append(so_far.spans, span))
+                        .otherwise(so_far.spans).alias("spans"))
+
+    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done.spans)
+    return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
 def _written(spans: Column) -> Column:

@@ -55,7 +55,7 @@ def _peeled(cells: DataFrame, row: int) -> DataFrame:
 def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pair", "cells", "r", "c").agg(
         F.sum("n").alias("n"), F.bit_xor("x").alias("x"), F.bit_xor("mark").alias("mark"),
-        F.sum("found").alias("found")).where("n != 0 OR x != 0 OR mark != 0 OR found != 0")
+        F.sum("found").alias("found"))
 
 
 def differences(pairs: DataFrame, cells: Column) -> DataFrame:
@@ -64,17 +64,18 @@ def differences(pairs: DataFrame, cells: Column) -> DataFrame:
     ``pairs`` has ``pair, one, other``. Adding the passages of one text and
     taking off those of the other leaves the difference of their sketches.
     """
-    signed = F.explode(F.concat(*(F.transform(side, lambda d, sign=sign: F.struct(d.alias("x"), F.lit(sign).alias("n")))
-                                  for side, sign in (("one", 1), ("other", -1)))))
+    signed = F.explode(F.expr("""concat(transform(one, d -> named_struct('x', d, 'n', 1L)),
+                                        transform(other, d -> named_struct('x', d, 'n', -1L)))"""))
     each_row = ", ".join(f"named_struct('r', {r}, 'c', {_cell('p.x', str(r), 'cells')})" for r in range(ROWS))
     # All cells of a pair stay in one task from here on.
     state = _summed(pairs.repartition("pair").select("pair", cells.cast("long").alias("cells"), signed.alias("p"))
                     .select("pair", "cells", "p", F.expr(f"explode(array({each_row}))").alias("at"))
-                    .select("pair", "cells", "at.*", F.col("p.n").cast("long").alias("n"), "p.x",
+                    .select("pair", "cells", "at.*", "p.n", "p.x",
                             F.xxhash64("p.x").alias("mark"), F.lit(0).cast("long").alias("found")))
     for peeling in range(PEELINGS):
         state = _peeled(state, peeling % ROWS)
-    return state.groupBy("pair").agg(F.when(F.max("r") < 0, F.sum("found")).alias("different"))
+    return state.groupBy("pair").agg(
+        F.when(~F.bool_or(F.expr("n != 0 OR x != 0 OR mark != 0")), F.sum("found")).alias("different"))
 
 
 def likeness(pairs: DataFrame) -> DataFrame:
