@@ -107,7 +107,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     used = np.flatnonzero(ratios)
     shared = spark.sparkContext.broadcast(ratios)
 
-    def vector(text: str):
+    def vector(text):
         grams = gram_hashes(text, shared.value)
         return Vectors.sparse(len(used), np.searchsorted(used, grams), shared.value[grams].astype(float))
 
