@@ -47,7 +47,8 @@ def stray_cancellation_code(col="CancellationCode") -> Column:
 
 def audit_cancellation_code(not_cancelled_rows: DataFrame) -> DataFrame:
     """Rows that were not cancelled yet carry a cancellation code. Nothing is removed."""
-    return not_cancelled_rows.filter(stray_cancellation_code())
+    # A filter drops NULL like false; without the wrapper it reaches the scan.
+    return not_cancelled_rows.filter(F.col("CancellationCode") != "null")
 
 
 def drop_cancellation_columns(df: DataFrame) -> DataFrame:

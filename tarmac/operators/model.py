@@ -88,8 +88,8 @@ def fit_encoders(train: DataFrame, spec: DelayModelSpec) -> FeatureFit:
                    for c, values in zip(kept, labels)]
     if kept:
         stages.append(OneHotEncoder(inputCols=[f"{c}_indexed" for c in kept],
-                                    outputCols=[f"{c}_shoted" for c in kept], dropLast=True))
-    stages.append(VectorAssembler(inputCols=[f"{c}_shoted" for c in kept] + list(spec.numerics),
+                                    outputCols=[f"{c}_onehot" for c in kept], dropLast=True))
+    stages.append(VectorAssembler(inputCols=[f"{c}_onehot" for c in kept] + list(spec.numerics),
                                   outputCol="features"))
     return FeatureFit(kept=kept, labels=labels, width=width, stages=stages)
 

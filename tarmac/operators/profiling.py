@@ -98,7 +98,7 @@ def approx_group_cardinality(prepared: DataFrame, rsd: float = APPROX_RSD) -> Da
 
 
 def _with_null_value(col: str) -> Column:
-    return F.count_distinct(col) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))
+    return F.count_distinct(col) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
 
 
 def distinct_count(prepared: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:

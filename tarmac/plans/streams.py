@@ -13,11 +13,12 @@ from tarmac.session import new_work_dir
 from tarmac.sources.tables import FLIGHTS_RECENT
 from tarmac.streaming import feed as fd
 
-_FEED_FILE = f"{FLIGHTS_RECENT}.parquet"
+# As a pattern, the path may name one file or a folder of files alike.
+_FEED_TABLE = f"{FLIGHTS_RECENT}.parque[t]"
 
 
 def _feed(spark, data_dir):
-    return fd.read_feed(spark, data_dir, file_glob=_FEED_FILE)
+    return fd.read_feed(spark, os.path.join(data_dir, _FEED_TABLE))
 
 
 def _drain(query):

@@ -1,6 +1,7 @@
 """Session settings and the shared work folder."""
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -53,7 +54,7 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; name a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="tarmac-work-")

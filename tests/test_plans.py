@@ -70,3 +70,10 @@ def test_unseen_check_beyond_the_broadcast_limit(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert got == sorted(map(str, small.collect()))
+
+
+def test_distinct_count_of_no_rows_is_zero(spark):
+    from tarmac.operators.profiling import distinct_count
+
+    empty = spark.createDataFrame([], "Dest string, Origin string")
+    assert {row.distinct_values for row in distinct_count(empty, ("Dest", "Origin")).collect()} == {0}

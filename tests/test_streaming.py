@@ -90,3 +90,12 @@ def test_scoring_stream_restarts_and_matches_batch(spark, sf01):
                            checkpoint).awaitTermination()
     batch = trn.score_feed(read_recent_flights(spark, sf01), model).predictions
     assert_same_rows(spark.read.parquet(table), [tuple(r) for r in batch.collect()])
+
+
+def test_feed_table_of_many_files(spark, sf001, tmp_path):
+    from tarmac.plans import streams
+    from tarmac.sources.tables import read_recent_flights
+
+    read_recent_flights(spark, sf001).repartition(3).write.parquet(str(tmp_path / "flights_recent.parquet"))
+    one, many = (streams.stream_delay_by_carrier(spark, folder).collect() for folder in (sf001, str(tmp_path)))
+    assert sorted(map(str, one)) == sorted(map(str, many)) and one
