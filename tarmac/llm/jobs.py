@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.byte_pairs import encode_documents
 from tarmac.llm.exact_dedup import exact_duplicates
+from tarmac.llm.licenses import find_licenses
 from tarmac.llm.mixing import mix_sizes
 from tarmac.llm.near_dedup import near_duplicates
 from tarmac.llm.secrets import find_secrets
@@ -73,3 +74,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of documents and of edited versions, and how alike they are."""
     return compare_versions(read_documents(spark, data_dir))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices that documents carry."""
+    return find_licenses(read_documents(spark, data_dir))
