@@ -61,14 +61,14 @@ def _summed(rows: DataFrame) -> DataFrame:
 def differences(pairs: DataFrame, cells: Column) -> DataFrame:
     """``pair, different``: in how many passages two texts differ; null if peeling got stuck.
 
-    ``pairs`` has ``pair, one, other``. Adding the passages of one text and
+    ``pairs`` has ``pair, one, other`` and is partitioned by ``pair``, so that
+    all cells of a pair stay in one task. Adding the passages of one text and
     taking off those of the other leaves the difference of their sketches.
     """
     signed = F.explode(F.expr("""concat(transform(one, d -> named_struct('x', d, 'n', 1L)),
                                         transform(other, d -> named_struct('x', d, 'n', -1L)))"""))
     each_row = ", ".join(f"named_struct('r', {r}, 'c', {_cell('p.x', str(r), 'cells')})" for r in range(ROWS))
-    # All cells of a pair stay in one task from here on.
-    state = _summed(pairs.repartition("pair").select("pair", cells.cast("long").alias("cells"), signed.alias("p"))
+    state = _summed(pairs.select("pair", cells.cast("long").alias("cells"), signed.alias("p"))
                     .select("pair", "cells", "p", F.expr(f"explode(array({each_row}))").alias("at"))
                     .select("pair", "cells", "at.*", "p.n", "p.x",
                             F.xxhash64("p.x").alias("mark"), F.lit(0).cast("long").alias("found")))
@@ -85,16 +85,19 @@ def likeness(pairs: DataFrame) -> DataFrame:
     many cells as the texts have passages, and twice as many after each failure.
     """
     done, left, cells, growth = None, pairs, F.lit(CELLS), 1
+    total = F.size("one") + F.size("other")
+    gap = F.when(total == 0, 0).otherwise(F.coalesce("different", F.when(F.col("one") == F.col("other"), 0)))
+    likeness = F.when(total == 0, 1.0).otherwise((total - F.col("gap")) / (total + F.col("gap")))
     while True:
-        tried = stored(left.join(differences(left, cells), "pair", "left").select(
-            "*", F.when(F.size("one") + F.size("other") == 0, 0).otherwise(
-                F.coalesce("different", F.when(F.col("one") == F.col("other"), 0))).alias("gap")).drop("different"),
+        # One shuffle serves the sketches and the join; only texts to be tried again keep their digests.
+        left = left.repartition("pair")
+        tried = stored(left.join(differences(left, cells), "pair", "left").withColumn("gap", gap).select(
+            "pair", likeness.alias("likeness"),
+            *(F.when(F.col("gap").isNull(), F.col(side)).alias(side) for side in ("one", "other"))),
             "sketch-differences")
-        total = F.size("one") + F.size("other")
-        found = tried.where("gap IS NOT NULL").select(
-            "pair", F.when(total == 0, 1.0).otherwise((total - F.col("gap")) / (total + F.col("gap"))).alias("likeness"))
+        found = tried.where("likeness IS NOT NULL").select("pair", "likeness")
         done = found if done is None else done.unionByName(found)
-        left = tried.where("gap IS NULL").drop("gap")
+        left = tried.where("likeness IS NULL").drop("likeness")
         if left.isEmpty():
             return done
         cells = F.ceil(total * 0.7 * growth) + 4
