@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.wide_pca import fit_wide_pca
 from tarmac.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_FEATURES
 
 PREDICTION = "prediction"
@@ -37,7 +38,9 @@ class DelayModelSpec:
     elastic_net: float = 0.8
     max_iter: int = 5
     solver: str = "l-bfgs"
-    max_width: int = 4096
+    # Up to this width the components come from a dense covariance matrix on the
+    # driver; wider inputs get the same ones from repeated passes over the rows.
+    dense_width: int = 1024
 
     def with_params(self, **kw) -> "DelayModelSpec":
         return replace(self, **kw)
@@ -73,10 +76,6 @@ def fit_encoders(train: DataFrame, spec: DelayModelSpec) -> FeatureFit:
     kept = [c for c, labels in zip(spec.categoricals, labels_all) if len(labels) > 1]
     labels = [labels for labels in labels_all if len(labels) > 1]
     width = sum(len(x) - 1 for x in labels) + len(spec.numerics)
-    if width > spec.max_width:
-        raise ValueError(
-            f"feature width {width} exceeds {spec.max_width}; PCA keeps a width-squared "
-            "matrix on the driver, so drop wide categoricals or raise max_width")
     stages = []
     if kept and len(kept) == len(spec.categoricals):
         stages.append(counted)
@@ -98,12 +97,19 @@ def components(spec: DelayModelSpec, width: int) -> int:
     return min(spec.components, width)
 
 
-def feature_stages(spec: DelayModelSpec, fit: FeatureFit) -> list:
-    """Encoders, assembler and (optionally) PCA, ready for ``Pipeline.fit``."""
+def feature_stages(spec: DelayModelSpec, fit: FeatureFit, train: DataFrame) -> list:
+    """Encoders, assembler and (optionally) PCA, ready for ``Pipeline.fit`` on ``train``."""
     stages = list(fit.stages)
-    if spec.use_pca:
+    if spec.use_pca and fit.width <= spec.dense_width:
         stages.append(PCA(k=components(spec, fit.width), inputCol="features",
                           outputCol="pcaFeatures"))
+    elif spec.use_pca:
+        indexers = [stage for stage in stages if isinstance(stage, StringIndexerModel)]
+        rows = PipelineModel(indexers).transform(train).select(
+            *[f"{c}_indexed" for c in fit.kept], *spec.numerics)
+        pca = fit_wide_pca(rows, [len(x) - 1 for x in fit.labels], list(spec.numerics),
+                           components(spec, fit.width))
+        stages.append(pca.setInputCol("features").setOutputCol("pcaFeatures"))
     return stages
 
 
@@ -121,7 +127,7 @@ def fit_delay_model(train: DataFrame, spec: DelayModelSpec = DelayModelSpec()) -
     pass and every optimizer iteration read it again.
     """
     fit = fit_encoders(train, spec)
-    return Pipeline(stages=feature_stages(spec, fit) + [regression(spec)]).fit(train)
+    return Pipeline(stages=feature_stages(spec, fit, train) + [regression(spec)]).fit(train)
 
 
 def regression_stage(model: PipelineModel) -> LinearRegressionModel:

@@ -162,7 +162,7 @@ def _fold_rmse(train_rows: DataFrame, spec: DelayModelSpec, grid, fold: int,
     """
     fit_rows = train_rows.filter(F.col(FOLD) != fold)
     held_out = train_rows.filter(F.col(FOLD) == fold)
-    features = Pipeline(stages=feature_stages(spec, fit_encoders(fit_rows, spec))).fit(fit_rows)
+    features = Pipeline(stages=feature_stages(spec, fit_encoders(fit_rows, spec), fit_rows)).fit(fit_rows)
     # Only the regression input is kept: every optimizer pass reads these rows.
     inputs = [regression(spec).getFeaturesCol(), spec.label]
     fit_x = persist(features.transform(fit_rows).select(*inputs))

@@ -106,7 +106,7 @@ def pca_project(spark, data_dir, spec: mdl.DelayModelSpec = mdl.DelayModelSpec()
     ready = mdl.persist(_ready(spark, data_dir).select(*mdl.model_columns(spec)))
     try:
         fit = mdl.fit_encoders(ready, spec)
-        pca = Pipeline(stages=mdl.feature_stages(spec, fit)).fit(ready).stages[-1]
+        pca = Pipeline(stages=mdl.feature_stages(spec, fit, ready)).fit(ready).stages[-1]
         shares = [float(v) for v in pca.explainedVariance.toArray()]
     finally:
         ready.unpersist()

@@ -112,7 +112,7 @@ def test_pca_explained_variance_matches_numpy(spark, ready):
     spec = mdl.DelayModelSpec()
     fit = mdl.fit_encoders(ready, spec)
     from pyspark.ml import Pipeline
-    model = Pipeline(stages=mdl.feature_stages(spec, fit)).fit(ready)
+    model = Pipeline(stages=mdl.feature_stages(spec, fit, ready)).fit(ready)
     shares = model.stages[-1].explainedVariance.toArray()
     vectors = np.array([r.features.toArray() for r in model.transform(ready).select(
         "features").collect()])
