@@ -7,19 +7,15 @@ from tarmac.sources.extracts import parse_extract_lines, write_extract_records
 from tarmac.sources.tables import read_csv_lines
 
 
-def _loaded(spark, data_dir):
-    parsed = parse_extract_lines(read_csv_lines(spark, data_dir))
-    return write_extract_records(parsed, new_work_dir(spark, "extracts"))
-
-
 def load_flights_csv(spark, data_dir):
     """Records of the extract lines, columns matched by each file's header."""
-    return _loaded(spark, data_dir).records
+    parsed = parse_extract_lines(read_csv_lines(spark, data_dir))
+    return write_extract_records(parsed, new_work_dir(spark, "extracts")).records
 
 
 def csv_bad_lines(spark, data_dir):
     """Extract lines that cannot be loaded, with their field count."""
-    return _loaded(spark, data_dir).bad_lines
+    return parse_extract_lines(read_csv_lines(spark, data_dir)).bad_lines
 
 
 def prepare_flights_from_csv(spark, data_dir):

@@ -54,8 +54,8 @@ def field_value(field) -> Column:
 class ExtractRecords(NamedTuple):
     """Loaded records and quarantined lines of a set of extract files.
 
-    ``classified`` is the common input of both: every candidate line with
-    its fields, its header and whether it loads.
+    ``classified`` is the common input of both: every candidate line, either
+    as the values of its record or, if it doesn't load, as text.
     """
 
     records: DataFrame
@@ -76,35 +76,34 @@ def parse_extract_lines(lines: DataFrame, columns=RAW_COLUMNS) -> ExtractRecords
     ``columns`` in some order. Bad lines keep ``line_id, file_name, line_no,
     line`` and ``field_count`` (NULL when a quote does not close).
     """
+    fits = (F.size("_names") == len(columns)) & (F.array_sort("_names") == _expected_header(columns))
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name", F.col("line").alias("_header_line"),
-        F.transform(split_fields(F.col("line")), field_value).alias("_header"))
+        F.transform(split_fields(F.col("line")), field_value).alias("_names")).select(
+        "file_name", "_header_line",
+        F.when(fits, F.array(*[F.array_position("_names", F.lit(c)).cast("int") for c in columns]))
+        .alias("_positions"))
     body = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
     joined = (body.join(headers, "file_name", "left")
               .filter(F.col("_header_line").isNull() | (F.col("line") != F.col("_header_line"))))
     closed = quotes_closed(F.col("line"))
     fields = split_fields(F.col("line"))
-    header_ok = F.coalesce(
-        (F.size("_header") == len(columns))
-        & (F.array_sort(F.col("_header")) == _expected_header(columns)), F.lit(False))
     parsed = joined.select(
-        "line_id", "file_name", "line_no", "line", "_header",
+        "line_id", "file_name", F.col("line_no").cast("int"), "line", "_positions",
         F.when(closed, fields).alias("_fields"),
-        F.when(closed, F.size(fields)).cast("int").alias("field_count"),
-        header_ok.alias("_header_ok"))
-    loadable = F.coalesce(
-        F.col("_header_ok") & (F.col("field_count") == F.size("_header")), F.lit(False))
-    return _outputs(parsed.withColumn("_loads", loadable), columns)
+        F.when(closed, F.size(fields)).cast("int").alias("field_count"))
+    loads = F.coalesce(F.col("_positions").isNotNull() & (F.col("field_count") == len(columns)), F.lit(False))
+    classified = parsed.withColumn("_loads", loads).select(
+        "line_id", "file_name", "line_no", "field_count", "_loads",
+        F.when(~F.col("_loads"), F.col("line")).alias("line"),
+        *[F.when(F.col("_loads"), field_value(F.get("_fields", F.get("_positions", F.lit(i)) - 1))).alias(c)
+          for i, c in enumerate(columns)])
+    return _outputs(classified, columns)
 
 
 def _outputs(classified: DataFrame, columns=RAW_COLUMNS) -> ExtractRecords:
-    records = classified.filter(F.col("_loads")).select(
-        "file_name", F.col("line_no").cast("int"),
-        *[field_value(F.element_at(
-            "_fields", F.array_position("_header", F.lit(c)).cast("int"))).alias(c)
-          for c in columns])
-    bad = classified.filter(~F.col("_loads")).select(
-        "line_id", "file_name", F.col("line_no").cast("int"), "line", "field_count")
+    records = classified.filter(F.col("_loads")).select("file_name", "line_no", *columns)
+    bad = classified.filter(~F.col("_loads")).select("line_id", "file_name", "line_no", "line", "field_count")
     return ExtractRecords(records, bad, classified)
 
 
