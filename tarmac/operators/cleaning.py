@@ -98,6 +98,11 @@ def typed_columns(easter: bool = False) -> dict:
     return exprs
 
 
+def is_prepared(flights: DataFrame) -> bool:
+    """True for the prepared table, false for raw records: only the former has the bands."""
+    return {"RushHour", "TypeDAY"} <= set(flights.columns)
+
+
 def prepare_flights(raw: DataFrame, passthrough=(), null_check_exclude=(),
                     easter: bool = False) -> PreparedFlights:
     """Typed 19-column table of flights known at take-off.
@@ -112,8 +117,11 @@ def prepare_flights(raw: DataFrame, passthrough=(), null_check_exclude=(),
 
     The steps run as one filter on the raw text and one projection, which
     is what the step-by-step operators above compile to, at a fraction of
-    the planning cost.
+    the planning cost. A table that is already prepared is refused, as its
+    clocks would be converted twice.
     """
+    if is_prepared(raw):
+        raise ValueError("these flights are prepared already")
     audit = audit_cancellation_code(filter_not_cancelled(raw))
     remaining = [c for c in raw.columns if c not in LEAKAGE_COLUMNS + CANCELLATION_COLUMNS]
     checked = [c for c in remaining if c not in null_check_exclude]

@@ -1,19 +1,24 @@
-"""Joining a large table to a small one without trusting estimates."""
+"""Joining a large table to small ones of measured size."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is copied to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest side that is copied to every task.
+BROADCAST_MAX_BYTES = 64 << 20
+# What a row takes in a broadcast table beside its text.
+ROW_BYTES = 64
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` computed once and, if it has at most ``max_rows`` rows, marked for broadcast.
+def small_sides(table: DataFrame, key: str, value: str, names,
+                max_bytes: int = BROADCAST_MAX_BYTES) -> dict[str, DataFrame]:
+    """The rows of ``table`` for each of ``names`` in ``key``, marked for broadcast if small.
 
-    The side is persisted so that the count and every join that uses it
-    share one computation. Above the limit it stays a plain relation and
-    joins shuffle both sides (adaptive execution still splits skewed keys).
+    One aggregate measures the text of ``value`` and the rows per name. A part above
+    ``max_bytes`` is joined as the planner sees fit. ``table`` should be a written table, as
+    every part reads it.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    size = F.sum(F.octet_length(value) + ROW_BYTES).alias("size")
+    sizes = dict(table.filter(F.col(key).isin(list(names))).groupBy(key).agg(size).collect())
+    parts = {name: table.filter(F.col(key) == name) for name in names}
+    return {name: F.broadcast(part) if (sizes.get(name) or 0) <= max_bytes else part
+            for name, part in parts.items()}

@@ -10,13 +10,16 @@ from dataclasses import dataclass, field
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarmac.operators.cleaning import all_not_null, evaluate_once, model_ready, prepare_flights
+from tarmac.operators.cleaning import (
+    all_not_null, evaluate_once, is_prepared, model_ready, prepare_flights)
+from tarmac.operators.metrics import evaluation_report
 from tarmac.operators.model import (
     PREDICTION, DelayModelSpec, feature_stages, fit_delay_model, fit_encoders, kept_categoricals,
-    model_columns, persist, regression, regression_stage, save_model, total_iterations)
+    model_columns, persist, regression, regression_stage, save_model, score,
+    total_iterations)
 from tarmac.operators.split import assign_fold, assign_split
 from tarmac.schema import FEED_TIMESTAMP, LABEL, PREPARED_COLUMNS
 
@@ -27,9 +30,12 @@ FOLD = "fold"
 GRID = tuple((en, reg) for en in (0.4, 0.6, 0.8) for reg in (0.1, 0.01))
 
 
-def split_flights(raw: DataFrame, seed: int = 42, weights=(0.8, 0.2)) -> DataFrame:
-    """Model-ready prepared flights (no NULL in the 19 columns) with their ``split``."""
-    ready = model_ready(prepare_flights(raw).prepared)
+def split_flights(flights: DataFrame, seed: int = 42, weights=(0.8, 0.2)) -> DataFrame:
+    """Model-ready prepared flights (no NULL in the 19 columns) with their ``split``.
+
+    ``flights`` are raw records or the prepared table made from them.
+    """
+    ready = model_ready(flights if is_prepared(flights) else prepare_flights(flights).prepared)
     return assign_split(ready, weights=weights, seed=seed, columns=list(PREPARED_COLUMNS))
 
 
@@ -82,10 +88,11 @@ class TrainResult:
     kept: list = field(default_factory=list)
 
 
-def _fit_and_report(data: DataFrame, work_dir: str, spec: DelayModelSpec) -> TrainResult:
+def _fit_and_report(data: DataFrame, work_dir: str, spec: DelayModelSpec,
+                    model_dir: str | None = None) -> TrainResult:
     """Fit on the ``train`` rows of persisted ``data``, save, and report both splits."""
     model = fit_delay_model(data.filter(F.col(SPLIT) == "train"), spec)
-    model_dir = save_model(model, os.path.join(work_dir, "model"))
+    model_dir = save_model(model, model_dir or os.path.join(work_dir, "model"), replace=bool(model_dir))
     report = write_table(split_report(model, data, spec.label), os.path.join(work_dir, "report"))
     lr = regression_stage(model)
     return TrainResult(model=model, model_dir=model_dir, report=report,
@@ -94,33 +101,35 @@ def _fit_and_report(data: DataFrame, work_dir: str, spec: DelayModelSpec) -> Tra
                        kept=kept_categoricals(model))
 
 
-def train(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(),
-          seed: int = 42) -> TrainResult:
+def train(flights: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(),
+          seed: int = 42, model_dir: str | None = None) -> TrainResult:
     """Split, fit on the training rows, save the model and report accuracy per split.
 
-    Writes ``<work_dir>/model`` and ``<work_dir>/report`` (new folders). Only
-    the columns the model reads are persisted.
+    ``flights`` are raw records or a prepared table. Writes ``<work_dir>/model``
+    and ``<work_dir>/report`` (new folders); with ``model_dir``, the model
+    replaces the one saved there. Only the columns the model reads are persisted.
     """
-    data = persist(split_flights(raw, seed).select(*model_columns(spec), SPLIT))
+    data = persist(split_flights(flights, seed).select(*model_columns(spec), SPLIT))
     try:
-        return _fit_and_report(data, work_dir, spec)
+        return _fit_and_report(data, work_dir, spec, model_dir)
     finally:
         data.unpersist()
 
 
 def prepare_feed(raw_feed: DataFrame, with_label: bool = True) -> DataFrame:
-    """Feed records prepared like historical ones; ``received_at`` passes through.
+    """Feed records prepared like historical ones; ``received_at`` passes through if present.
 
     With ``with_label`` the label must be present, as for evaluation; without
     it, only rows still lacking a label are kept, for predicting flights
     that are in the air.
     """
+    received = [FEED_TIMESTAMP] if FEED_TIMESTAMP in raw_feed.columns else []
     if with_label:
-        prepared = prepare_flights(raw_feed, passthrough=(FEED_TIMESTAMP,)).prepared
-        return evaluate_once(prepared).filter(all_not_null([*PREPARED_COLUMNS, FEED_TIMESTAMP]))
-    prepared = evaluate_once(prepare_flights(raw_feed, passthrough=(FEED_TIMESTAMP,),
+        prepared = prepare_flights(raw_feed, passthrough=received).prepared
+        return evaluate_once(prepared).filter(all_not_null([*PREPARED_COLUMNS, *received]))
+    prepared = evaluate_once(prepare_flights(raw_feed, passthrough=received,
                                              null_check_exclude=(LABEL,)).prepared)
-    others = [c for c in PREPARED_COLUMNS if c != LABEL] + [FEED_TIMESTAMP]
+    others = [c for c in PREPARED_COLUMNS if c != LABEL] + received
     return prepared.filter(F.col(LABEL).isNull() & all_not_null(others))
 
 
@@ -130,18 +139,23 @@ class ScoreResult:
     report: DataFrame
 
 
-def score_feed(raw_feed: DataFrame, model: PipelineModel, label: str = LABEL) -> ScoreResult:
-    """Score prepared feed records; rows with unseen categories are dropped and counted.
+def score_feed(raw_feed: DataFrame, model: PipelineModel, work_dir: str,
+               label: str = LABEL) -> ScoreResult:
+    """Score feed records; rows with unseen categories are dropped and counted.
 
-    ``report`` has one row: input ``rows``, ``scored`` rows, ``dropped``,
-    RMSE and R² over the scored rows.
+    Writes ``<work_dir>/predictions`` and ``<work_dir>/report`` (new folders).
+    The report has one row: input ``rows``, ``scored`` rows, ``dropped``, RMSE
+    and R² over the scored rows. The input is counted while it is scored, and
+    the errors come from the written predictions, so the feed is read once.
     """
-    rows = prepare_feed(raw_feed)
-    keep = [*PREPARED_COLUMNS, FEED_TIMESTAMP]
-    predictions = model.transform(rows).select(*keep, PREDICTION)
-    report = coverage_report(rows, predictions, [], label).select(
-        "rows", "scored", (F.col("rows") - F.col("scored")).alias("dropped"), "rmse", "r2")
-    return ScoreResult(predictions=predictions, report=report)
+    counted = Observation()
+    rows = prepare_feed(raw_feed).observe(counted, F.count(F.lit(1)).alias("rows"))
+    predictions = write_table(score(model, rows), os.path.join(work_dir, "predictions"))
+    report = evaluation_report(predictions, label, PREDICTION).withColumn(
+        "rows", F.lit(counted.get["rows"]).cast("bigint")).select(
+        "rows", F.col("pairs").alias("scored"), (F.col("rows") - F.col("pairs")).alias("dropped"),
+        "rmse", "r2")
+    return ScoreResult(predictions, write_table(report, os.path.join(work_dir, "report")))
 
 
 @dataclass
@@ -166,13 +180,12 @@ def _fold_rmse(train_rows: DataFrame, spec: DelayModelSpec, grid, fold: int,
     # Only the regression input is kept: every optimizer pass reads these rows.
     inputs = [regression(spec).getFeaturesCol(), spec.label]
     fit_x = persist(features.transform(fit_rows).select(*inputs))
-    val_x = persist(features.transform(held_out).select(*inputs))
     try:
         estimators = [regression(spec.with_params(elastic_net=en, reg_param=reg))
                       for en, reg in grid]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             models = list(pool.map(lambda est: est.fit(fit_x), estimators))
-        scored = val_x
+        scored = features.transform(held_out).select(*inputs)
         for i, m in enumerate(models):
             scored = m.setPredictionCol(f"p{i}").transform(scored)
         y = F.col(spec.label).cast("double")
@@ -181,7 +194,6 @@ def _fold_rmse(train_rows: DataFrame, spec: DelayModelSpec, grid, fold: int,
         return [errors[f"e{i}"] for i in range(len(models))]
     finally:
         fit_x.unpersist()
-        val_x.unpersist()
 
 
 def tune(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(), grid=GRID,
@@ -191,18 +203,16 @@ def tune(raw: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(),
     Folds hash each row's values, so they are disjoint, cover the training
     rows and ignore partitioning. The winner has the lowest mean RMSE, ties
     to the smaller elastic-net mixing, then the smaller regularization.
-    ``parallelism`` folds (and as many candidates within a fold) are fitted
-    concurrently, which keeps a cluster busy when one fit cannot; 1 fits
-    one model at a time. Without ``refit`` only the grid is scored.
+    Folds follow each other, so the regression inputs of one fold at most are
+    held at a time; ``parallelism`` candidates of a fold are fitted
+    concurrently. ``raw`` may also be a prepared table. Without ``refit`` only the grid is scored.
     """
     data = persist(assign_fold(split_flights(raw, seed), folds, seed,
                                columns=list(PREPARED_COLUMNS))
                    .select(*model_columns(spec), SPLIT, FOLD))
     try:
         train_rows = data.filter(F.col(SPLIT) == "train")
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-            per_fold = list(pool.map(
-                lambda f: _fold_rmse(train_rows, spec, grid, f, parallelism), range(folds)))
+        per_fold = [_fold_rmse(train_rows, spec, grid, fold, parallelism) for fold in range(folds)]
         means = [sum(fold[i] for fold in per_fold) / folds for i in range(len(grid))]
         spark = raw.sparkSession
         grid_df = write_table(spark.createDataFrame(

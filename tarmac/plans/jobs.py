@@ -58,18 +58,17 @@ def prepare_extracts_job(spark: SparkSession, lines_path: str, out_dir: str,
 
 def train_job(spark: SparkSession, flights_path: str, out_dir: str,
               spec: mdl.DelayModelSpec = mdl.DelayModelSpec(), seed: int = 42) -> trn.TrainResult:
-    """Fit, save (``<run>/model``) and evaluate (``<run>/report``) the delay model."""
+    """Fit, save (``<run>/model``) and evaluate (``<run>/report``) the delay model.
+
+    ``flights_path`` holds raw records or the ``prepared`` table of ``prepare_job``.
+    """
     return trn.train(_read_input(spark, flights_path), run_folder(out_dir), spec, seed)
 
 
 def score_job(spark: SparkSession, feed_path: str, model_dir: str, out_dir: str) -> trn.ScoreResult:
     """Load a saved model, score feed records, write ``predictions`` and ``report``."""
     model = mdl.load_model(model_dir)
-    result = trn.score_feed(_read_input(spark, feed_path), model)
-    run = run_folder(out_dir)
-    predictions = trn.write_table(result.predictions, os.path.join(run, "predictions"))
-    report = trn.write_table(result.report, os.path.join(run, "report"))
-    return trn.ScoreResult(predictions, report)
+    return trn.score_feed(_read_input(spark, feed_path), model, run_folder(out_dir))
 
 
 def tune_job(spark: SparkSession, flights_path: str, out_dir: str,

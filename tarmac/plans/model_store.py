@@ -3,10 +3,11 @@
 ``train_delay_model`` fits, saves and registers the model of a table; every
 other query that needs that model (scoring, residuals, coefficients,
 history, streaming) reuses the registered fit instead of training again,
-the way a scoring job loads the model a training job saved. A table is
-trained for only when no model of it is registered yet. The registry lives
-in the driver process and is keyed by the Spark application, the table
-folder, the model settings and the split seed; batch jobs with explicit
+the way a scoring job loads the model a training job saved. Training a table
+again replaces its saved model. A table is trained for only when no model of
+its present files is registered. The registry lives in the driver process and
+is keyed by the Spark application, the table folder, the model settings and
+the split seed; batch jobs with explicit
 model paths (``tarmac.plans.jobs``) do not use it.
 """
 
@@ -14,11 +15,12 @@ import os
 import threading
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import model as mdl
 from tarmac.operators import training as trn
 from tarmac.session import new_work_dir
-from tarmac.sources.tables import read_flights
+from tarmac.sources.tables import FLIGHTS, read_flights, table_path
 
 _FITTED: dict = {}
 _LOCK = threading.Lock()
@@ -29,14 +31,23 @@ def _key(spark: SparkSession, data_dir: str, spec: mdl.DelayModelSpec, seed: int
     return spark.sparkContext.applicationId, folder, spec, seed
 
 
+def _files_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file of the flights is added, removed or rewritten; reads no contents."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, FLIGHTS))
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+
+
 def train_and_register(spark: SparkSession, data_dir: str,
                        spec: mdl.DelayModelSpec = mdl.DelayModelSpec(),
                        seed: int = 42) -> trn.TrainResult:
     """Fit and save the delay model of ``data_dir``'s flights, and register it."""
-    fitted = trn.train(read_flights(spark, data_dir), new_work_dir(spark, "delay-model"),
-                       spec, seed)
+    key, state = _key(spark, data_dir, spec, seed), _files_state(spark, data_dir)
+    with _LOCK:
+        _, earlier = _FITTED.get(key, (None, None))
+    fitted = trn.train(read_flights(spark, data_dir), new_work_dir(spark, "delay-model"), spec, seed,
+                       model_dir=earlier and earlier.model_dir)
     with _LOCK:
-        _FITTED[_key(spark, data_dir, spec, seed)] = fitted
+        _FITTED[key] = state, fitted
     return fitted
 
 
@@ -44,5 +55,7 @@ def delay_model(spark: SparkSession, data_dir: str,
                 spec: mdl.DelayModelSpec = mdl.DelayModelSpec(), seed: int = 42) -> trn.TrainResult:
     """The registered delay model of ``data_dir``'s flights, trained first if there is none."""
     with _LOCK:
-        fitted = _FITTED.get(_key(spark, data_dir, spec, seed))
-    return fitted or train_and_register(spark, data_dir, spec, seed)
+        state, fitted = _FITTED.get(_key(spark, data_dir, spec, seed), (None, None))
+    if fitted and state == _files_state(spark, data_dir):
+        return fitted
+    return train_and_register(spark, data_dir, spec, seed)

@@ -14,7 +14,7 @@ from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators import training as trn
 from tarmac.operators.cleaning import model_ready, prepare_flights
-from tarmac.operators.joins import BROADCAST_MAX_ROWS, small_side
+from tarmac.operators.joins import BROADCAST_MAX_BYTES, small_sides
 from tarmac.operators.correlation import label_correlation as correlate, strongest
 from tarmac.operators.metrics import error_by, evaluation_report as evaluate
 from tarmac.plans.sql_text import MODEL_READY, int_text, prepared_sql, with_prepared
@@ -248,11 +248,10 @@ def residual_range(spark, data_dir):
 
 
 def training_metrics(spark, data_dir):
-    """In-sample rows, RMSE, R² and optimizer iterations of the delay model."""
+    """In-sample rows, RMSE, R² and optimizer iterations of the delay model, measured at its fit."""
     fitted = _train(spark, data_dir)
-    scored = fitted.model.transform(_training_rows(spark, data_dir))
-    return evaluate(scored, LABEL, mdl.PREDICTION).select(
-        F.col("pairs").alias("rows"), "rmse", "r2",
+    return fitted.report.filter(F.col(trn.SPLIT) == "train").select(
+        F.col("scored").alias("rows"), "rmse", "r2",
         F.lit(fitted.iterations).cast("int").alias("iterations"))
 
 
@@ -273,10 +272,14 @@ def save_and_reload_model(spark, data_dir):
 
 
 def score_recent_flights(spark, data_dir):
-    """Train on history, reload the saved model and score the feed's labelled records."""
+    """Train on history, reload the saved model and score the feed's labelled records.
+
+    The predictions are written with a report of rows, dropped rows, RMSE and R² beside them.
+    """
     fitted = _train(spark, data_dir)
     model = mdl.load_model(fitted.model_dir)
-    return trn.score_feed(read_recent_flights(spark, data_dir), model).predictions
+    return trn.score_feed(read_recent_flights(spark, data_dir), model,
+                          new_work_dir(spark, "scored-flights")).predictions
 
 
 def score_error_by_carrier(spark, data_dir):
@@ -310,19 +313,20 @@ SKIP_UNSEEN_CATEGORIES_SQL = _unseen_sql()
 
 
 def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS,
-                           broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+                           broadcast_max_bytes: int = BROADCAST_MAX_BYTES):
     """Feed records a model fitted on history cannot score, with the columns at fault.
 
     The vocabulary of each column comes from the model-ready historical
-    flights. It is computed once and, when its row count is within the
-    broadcast limit, copied to every task, so the feed is checked in one
-    pass with no shuffle; each check is a left join on one column.
+    flights. It is written once, and each column's part is copied to every
+    task if its measured bytes allow; each check is a left join on one column.
     """
-    vocabulary = small_side(feat.category_counts(_ready(spark, data_dir), columns).select(
-        "column_name", "value"), broadcast_max_rows)
+    vocabulary = trn.write_table(
+        feat.category_counts(_ready(spark, data_dir), columns).select("column_name", "value"),
+        os.path.join(new_work_dir(spark, "vocabularies"), "values"))
+    sides = small_sides(vocabulary, "column_name", "value", columns, broadcast_max_bytes)
     rows = trn.prepare_feed(read_recent_flights(spark, data_dir))
     for i, c in enumerate(columns):
-        seen = vocabulary.filter(F.col("column_name") == c).select(
+        seen = sides[c].select(
             F.col("value").alias(f"_v{i}"), F.lit(True).alias(f"_seen{i}"))
         rows = rows.join(seen, F.col(c).cast("string") == F.col(f"_v{i}"), "left")
     unseen = F.filter(F.array(*[F.when(F.col(f"_seen{i}").isNull(), F.lit(c))

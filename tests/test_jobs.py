@@ -13,7 +13,8 @@ def test_prepare_train_score_jobs(spark, sf001):
     out = tempfile.mkdtemp(prefix="jobs-")
     prepared = jobs.prepare_job(spark, table_path(sf001, "flights"), os.path.join(out, "clean"))
     assert prepared.prepared.count() > 0 and len(prepared.prepared.columns) == 19
-    trained = jobs.train_job(spark, table_path(sf001, "flights"), os.path.join(out, "train"))
+    (run,) = os.listdir(os.path.join(out, "clean"))
+    trained = jobs.train_job(spark, os.path.join(out, "clean", run, "prepared"), os.path.join(out, "train"))
     assert os.path.isdir(trained.model_dir)
     scored = jobs.score_job(spark, table_path(sf001, "flights_recent"), trained.model_dir,
                             os.path.join(out, "score"))
@@ -21,6 +22,8 @@ def test_prepare_train_score_jobs(spark, sf001):
     assert report.rows == report.scored + report.dropped
     assert scored.predictions.count() == report.scored
     assert scored.predictions.filter(F.col("prediction").isNull()).count() == 0
+    plain = jobs.score_job(spark, table_path(sf001, "flights"), trained.model_dir, os.path.join(out, "plain"))
+    assert "received_at" not in plain.predictions.columns and plain.report.first().scored > 0
 
 
 def test_extract_job_from_lines_table(spark, sf001):

@@ -143,11 +143,13 @@ def test_reloaded_model_predicts_the_same(spark, sf001, fitted):
 
 
 def test_scoring_drops_unseen_and_has_no_shuffle(spark, sf001, fitted):
-    result = trn.score_feed(read_recent_flights(spark, sf001), fitted.model)
+    feed = read_recent_flights(spark, sf001)
+    result = trn.score_feed(feed, fitted.model, tempfile.mkdtemp(prefix="scores-"))
     report = result.report.first()
-    assert report.rows == report.scored + report.dropped
+    assert report.rows == report.scored + report.dropped == trn.prepare_feed(feed).count()
+    assert report.scored == result.predictions.count()
     assert result.predictions.filter("Year = 2009").count() == 0
-    plan = result.predictions._jdf.queryExecution().executedPlan().toString()
+    plan = mdl.score(fitted.model, trn.prepare_feed(feed))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
 
 

@@ -88,7 +88,7 @@ def test_scoring_stream_restarts_and_matches_batch(spark, sf01):
         _arrive(folder, inbox, p)
         fd.append_to_table(fd.scored_feed(fd.read_feed(spark, inbox), model), table,
                            checkpoint).awaitTermination()
-    batch = trn.score_feed(read_recent_flights(spark, sf01), model).predictions
+    batch = mdl.score(model, trn.prepare_feed(read_recent_flights(spark, sf01)))
     assert_same_rows(spark.read.parquet(table), [tuple(r) for r in batch.collect()])
 
 
