@@ -1,6 +1,6 @@
 """Connected components of a graph that is too large for one machine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import stored
@@ -26,12 +26,15 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
         large = _to_least(both, "child", "parent").where("parent > child").select(
-            F.col("parent").alias("child"), F.col("least").alias("parent")).distinct()
+            F.col("parent").alias("child"), F.col("least").alias("parent"))
         small = _to_least(large, "child", "parent")
+        written = Observation()
         links = stored(small.select(F.col("parent").alias("child"), F.col("least").alias("parent"))
                        .unionByName(small.select("child", F.col("least").alias("parent")))
-                       .where("child > parent").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)"))).first()
+                       .where("child > parent").distinct()
+                       .observe(written, F.count("*").alias("links"),
+                                F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)")).alias("hashes")), "links")
+        now = written.get
         if now == before:
             nodes = links.select(F.col("child").alias("node"), F.col("parent").alias("component"))
             return nodes.unionByName(links.select(F.col("parent").alias("node"),

@@ -153,12 +153,12 @@ def _open_entries(members: DataFrame) -> DataFrame:
 
 
 def _link_group(group: pa.Table) -> pa.Table:
-    """Links between the components of a group, by comparing full sets.
+    """Links between the components of a group (``a, b``: their names), by comparing full sets.
 
     Every pair of components has a side that isn't the largest one, so only
     the nodes outside that are compared with all others.
     """
-    nodes, labels = (group[name].to_numpy().copy() for name in ("node", "component"))
+    labels = group["component"].to_numpy().copy()
     shingles = group["shingles"].combine_chunks()
     sizes = shingles.value_lengths().to_numpy()
     different, codes = np.unique(shingles.flatten().to_numpy(), return_inverse=True)
@@ -174,7 +174,7 @@ def _link_group(group: pa.Table) -> pa.Table:
         similar = 100 * common >= LEAST_PERCENT * (sizes + sizes[x] - common)
         for y in np.flatnonzero(similar & (labels != labels[x])):
             if labels[y] != labels[x]:
-                links.append((nodes[x], nodes[y]))
+                links.append((labels[x], labels[y]))
                 labels[labels == labels[y]] = labels[x]
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
@@ -205,11 +205,16 @@ def link_similar(members: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = opened.where((F.col("node") != F.col("pivot.node")) & compatible).select(
         F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
     links = stored(confirmed(pairs, sets), "similar-pairs")
+    found = components(links)
     # The pivots' links are known now, so they needn't be compared again.
-    left = (opened.where("node != pivot.node").select("entry", "node", "size").join(components(links), "node", "left")
+    left = (opened.where("node != pivot.node").select("entry", "node", "size").join(found, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-    more = stored(_links_in_blocks(_open_entries(left), sets), "more-pairs")
-    return components(links.unionByName(more))
+    # What is left to join are whole components, named by their least nodes.
+    merged = components(_links_in_blocks(_open_entries(left), sets))
+    every = found.unionByName(merged.select("node", F.col("node").alias("component"))).distinct()
+    return (every.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")),
+                       "component", "left")
+            .select("node", F.coalesce("into", "component").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
