@@ -62,7 +62,7 @@ def test_unseen_check_beyond_the_broadcast_limit(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = modelling.skip_unseen_categories(spark, sf001, broadcast_max_rows=0)
+        shuffled = modelling.skip_unseen_categories(spark, sf001, broadcast_max_bytes=0)
         shuffled.write.format("noop").mode("overwrite").save()
         assert "SortMergeJoin" in _plan(shuffled)
         got = sorted(map(str, shuffled.collect()))
