@@ -1,7 +1,7 @@
 """Finding secrets, and linking the parts of credentials that stand apart.
 
 Strong patterns are reported wherever they match. Weaker ones, such as a user
-name or an address, count only beside what completes them: parts are joined by
+name, a short password or an address, count only beside what completes them: parts are joined by
 distance within a document, and a weak part is reported when its complement lies
 within 200 characters.
 """
@@ -17,7 +17,8 @@ ASSIGN = rf"(?i:(password|passwd|secret|token|api_?key)){SEPARATOR}([A-Za-z0-9+/
 STRONG = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 WEAK = {
     "identifier": rf"(?i:user(?:name)?|login|client_?id|access_?key_?id){SEPARATOR}[A-Za-z0-9@_.-]+",
-    "key": rf"(?i:pass|pwd|auth|private_?key|secret_?key){SEPARATOR}[A-Za-z0-9+/_.=-]" + "{6,}",
+    "key": (rf"(?i:password|passwd|secret|token|api_?key|secret_?access_?key){SEPARATOR}[A-Za-z0-9+/_.=-]+"
+            rf"|(?i:pass|pwd|auth|private_?key|secret_?key){SEPARATOR}[A-Za-z0-9+/_.=-]" + "{6,}"),
     "endpoint": r"(?:https?|s?ftp|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+",
 }
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",

@@ -21,6 +21,19 @@ def test_secrets_and_linked_parts(spark, odd_docs, no_docs):
     assert find_secrets(odd_docs).count() == odd_docs.count() and find_secrets(no_docs).count() == 0
 
 
+def _linked(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[(kind, texts[r.doc_id][int(a):int(b)]) for kind, a, b in (s.split(":") for s in r.spans.split(",") if s)]
+            for r in find_secrets(docs).orderBy("doc_id").collect()]
+
+
+def test_short_secrets_count_beside_their_complement(spark):
+    # Credentials made up for this test.
+    access, secret = "AKIA" + "MADEUPFORTEST234", "aws_secret_access_key = " + "Made/Up+" * 5
+    assert _linked(spark, ["username=admin password=hunter22", f"{access}\n{secret}", "password=hunter22", secret]) == [
+        [("identifier", "username=admin"), ("key", "password=hunter22")], [("access", access), ("key", secret[4:])], [], []]
+
+
 def test_fingerprints_tell_the_common_passages(spark, odd_docs, no_docs):
     texts = [". ".join(f"s{i * k % 50} t" for i in range(40)) for k in range(1, 12)]
     rows = compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
