@@ -2,8 +2,8 @@
 
 Strong patterns are reported wherever they match. Weaker ones, such as a user
 name, a short password or an address, count only beside what completes them: parts are joined by
-distance within a document, and a weak part is reported when its complement lies
-within 200 characters.
+distance within a document, and a weak part is reported when at most 200
+characters lie between it and its complement.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -61,22 +61,24 @@ def linked_parts(parsed: DataFrame) -> DataFrame:
     """``row, linked``: the weak spans of each row whose complement is near.
 
     A secret and an identifier complete each other; an endpoint needs both.
-    Per role, only the first and last part of each stretch of 200 characters
-    are joined, which tell whether any part is in reach.
+    Near means at most 200 characters between the end of one and the start of
+    the other. A part belongs to every stretch of 200 characters that it touches.
+    Per role, only the earliest start and the latest end of a stretch are joined,
+    which tell whether any part is in reach.
     """
     role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
+    start, end = F.col("span.start"), F.col("span.end")
+    first_stretch, last_stretch = (F.floor(place / SCOPE_CHARS) for place in (start, end))
     parts = (parsed.where(F.size("weak") > 0)
              .select("row", F.explode(F.concat("strong", "weak")).alias("span"))
-             .select("row", "span", role[F.col("span.kind")].alias("role"),
-                     F.floor(F.col("span.start") / SCOPE_CHARS).alias("stretch")))
-    reach = parts.groupBy("row", "role", "stretch").agg(F.min("span.start").alias("first"),
-                                                       F.max("span.start").alias("last"))
+             .select("row", "span", role[F.col("span.kind")].alias("role")))
+    reach = (parts.select("row", "role", "span", F.explode(F.sequence(first_stretch, last_stretch)).alias("stretch"))
+             .groupBy("row", "role", "stretch").agg(F.min("span.start").alias("first"), F.max("span.end").alias("last")))
     weak = (parts.where(F.col("span.kind").isin(*WEAK))
             .select("row", "span", F.col("role").alias("own"),
-                    F.explode(F.array(*(F.col("stretch") + step for step in (-1, 0, 1)))).alias("stretch")))
-    start = F.col("span.start")
+                    F.explode(F.sequence(first_stretch - 1, last_stretch + 1)).alias("stretch")))
     near = ((F.col("role") != F.col("own"))
-            & (F.least(F.abs(F.col("first") - start), F.abs(F.col("last") - start)) <= SCOPE_CHARS))
+            & (F.col("first") - end <= SCOPE_CHARS) & (start - F.col("last") <= SCOPE_CHARS))
     met = (weak.join(reach, ["row", "stretch"]).where(near).groupBy("row", "span", "own")
            .agg(F.bool_or(F.col("role") == "secret").alias("secret"),
                 F.bool_or(F.col("role") == "identifier").alias("identifier")))

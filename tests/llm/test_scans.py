@@ -34,6 +34,14 @@ def test_short_secrets_count_beside_their_complement(spark):
         [("identifier", "username=admin"), ("key", "password=hunter22")], [("access", access), ("key", secret[4:])], [], []]
 
 
+def test_long_values_do_not_use_up_the_distance(spark):
+    # Credentials made up for this test.
+    auth, user = "auth=" + "Zx" * 160, "user=bob"
+    both = [("key", auth), ("identifier", user)]
+    assert _linked(spark, [f"{auth} {user}", f"{user} {auth}", auth + " " * 200 + user, auth + " " * 201 + user]) == [
+        both, both[::-1], both, []]
+
+
 def test_fingerprints_tell_the_common_passages(spark, odd_docs, no_docs):
     texts = [". ".join(f"s{i * k % 50} t" for i in range(40)) for k in range(1, 12)]
     rows = compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
