@@ -1,7 +1,7 @@
 """Document fingerprints that tell by how many passages two texts differ.
 
 A fingerprint is an invertible Bloom lookup table. Every different passage of a
-text (a sentence or line) is hashed into one cell of each of three rows; a cell
+text (a sentence, a line or a piece of a long one) is hashed into one cell of each of three rows; a cell
 holds how many passages fell there and the exclusive or of their digests. Taken
 from each other, the cells of two texts lose all passages that both have. A cell
 left with a single passage gives it away; it is then removed from its other
@@ -16,14 +16,34 @@ from tarmac.llm.tables import stored, whole_text
 
 ROWS, CELLS = 3, 8
 PEELINGS = 15
+# Sentences end at a full stop; scripts that write no spaces need none behind it.
+BOUNDARY = r"\n+|(?<=[.!?؟۔።։]) +|(?<=[。．！？｡।॥။។༎།]) *"
+# Passages up to so many characters stay whole; longer ones are cut into pieces of about the mean length.
+WHOLE, MEAN_PIECE, LONGEST = 120, 40, 240
 # Ids per window: unique ids put at most so many documents in one.
 ID_SPAN = 2048
 
 
-def passages(text: Column) -> Column:
-    """Digests of the different sentences and lines of a text."""
-    parts = F.filter(F.split(text, r"\n+|(?<=[.!?]) +"), lambda part: part != "")
-    return F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
+def _pieces(part: str) -> str:
+    """SQL for ``part`` cut into pieces of at most ``LONGEST`` characters.
+
+    Behind its first ``WHOLE`` characters, it is cut wherever the last three
+    characters have a certain hash. Such places move along with the text, so an
+    edit changes only the pieces that it touches.
+    """
+    # The array is bound to a variable, so that it isn't split again for each character.
+    marked = f"""transform(array(split(substring({part}, {WHOLE + 1}), '')), chars -> array_join(transform(chars, (c, i) ->
+        if(i >= 2 AND pmod(xxhash64(chars[greatest(i - 2, 0)], chars[greatest(i - 1, 0)], c), {MEAN_PIECE}) = 0,
+           concat(c, '\\n'), c)), ''))[0]"""
+    return f"""if(char_length({part}) <= {WHOLE}, array({part}), flatten(transform(
+        split(concat(left({part}, {WHOLE}), {marked}), '\\n'),
+        piece -> regexp_extract_all(piece, '(?s).{{1,{LONGEST}}}', 0))))"""
+
+
+def passages(text: str) -> Column:
+    """Digests of the different sentences and lines of the column ``text``, long ones in pieces."""
+    return F.expr(f"""array_distinct(transform(flatten(transform(
+        filter(split({text}, r'{BOUNDARY}'), part -> part != ''), part -> {_pieces("part")})), piece -> xxhash64(piece)))""")
 
 
 def _cell(digest: str, row: str, cells: str) -> str:
@@ -140,8 +160,8 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
     versions = stored(texts.withColumn("edited", edited).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", size.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"), passages(F.col("text")).alias("one"),
-        passages(F.col("edited")).alias("changed"), passages(F.col("next_text")).alias("following")), "versions")
+        F.sha2("edited", 256).alias("edited_sha256"), passages("text").alias("one"),
+        passages("edited").alias("changed"), passages("next_text").alias("following")), "versions")
     others = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("changed").alias("other")),
                                F.struct(F.lit(1).alias("kind"), F.col("following").alias("other"))))
     pairs = versions.select("row", "one", others.alias("o")).select(

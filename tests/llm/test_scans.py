@@ -1,8 +1,9 @@
 import gzip
+import random
 import re
 
 from tarmac.llm.secrets import find_secrets
-from tarmac.llm.sketches import compare_versions
+from tarmac.llm.sketches import compare_versions, passages
 from tarmac.llm.toxicity import drop_toxic, toxicity_scores
 from tarmac.llm.warc import byte_ranges, format_record, parse_record, read_records, write_archives
 
@@ -58,6 +59,19 @@ def test_fingerprints_tell_the_common_passages(spark, odd_docs, no_docs):
     assert compare_versions(odd_docs).count() == odd_docs.count() and compare_versions(no_docs).count() == 0
 
 
+def test_texts_without_sentence_ends_have_passages_too(spark):
+    # Invented texts: words without full stops, Chinese characters with and without them.
+    draw = random.Random(1)
+    words = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(300)) for _ in range(2)]
+    signs = ["".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(2000)) for _ in range(2)]
+    stops = ["。".join(text[i:i + 20] for i in range(0, 1000, 20)) for text in signs]
+    rows = compare_versions(spark.createDataFrame(list(enumerate(words + signs + stops)), "doc_id long, text string")).collect()
+    assert len(rows) == 6 and all(0.3 < r.near_edited < 0.75 and r.near_next < 0.1 for r in rows)
+    row = spark.createDataFrame([(words[0], "new " + words[0])], "one string, other string").select(
+        passages("one").alias("one"), passages("other").alias("other")).first()
+    assert 0 < len(set(row.one) - set(row.other)) <= 2
+
+
 def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     # Invented words stand for abuse.
     docs = spark.range(600).selectExpr(
