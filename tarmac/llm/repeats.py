@@ -96,7 +96,9 @@ def passage_runs(data: np.ndarray, ends: np.ndarray, length: int) -> Runs:
         count = count[count > 0]
         last = start + count - 1
         whole = _refined(deepened(seeds, start, length) + (count << 8).astype(np.uint64), deepened(seeds, last, length))
-        found.append(Runs(start + block, count, least[start] >> np.uint64(64 - SEED_BITS),
+        # Least identifiers are small numbers; the product spreads them evenly again.
+        seed = (least[start] >> PLACE_BITS) * LEFT >> np.uint64(64 - SEED_BITS)
+        found.append(Runs(start + block, count, seed,
                           whole >> np.uint64(64 - RUN_BITS) | np.uint64(1), owner[start]))
     if not found:
         return Runs(*(np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, np.int64)))
