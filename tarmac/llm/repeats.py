@@ -31,9 +31,11 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import whole_text
 
 SEED_BYTES = 16
-PART_BYTES = 16 << 20
+# A task needs some 40 times as much memory as a part has text.
+PART_BYTES = 8 << 20
 BUCKET_BYTES = 24 << 20
-IDS_PER_PART = 10
+# Parts are cut at ids from a sample, which the driver holds.
+IDS_PER_PART, MOST_IDS = 10, 1 << 24
 # Identifiers are computed for so many bytes at a time, which fit into a processor's cache.
 BLOCK = 1 << 17
 PLACE_BITS = np.uint64(7)
@@ -226,7 +228,7 @@ def _part_bounds(docs: DataFrame, parts: int, rows: int) -> np.ndarray:
     """Ids that cut the documents into about equal parts, from a few ids per part."""
     if parts < 2:
         return np.empty(0, np.int64)
-    share = min(1.0, IDS_PER_PART * parts / rows)
+    share = min(1.0, IDS_PER_PART * parts / rows, MOST_IDS / rows)
     ids = docs.select("doc_id").sample(share, seed=0).toArrow()["doc_id"].to_numpy()
     return np.unique(np.quantile(ids, np.arange(1, parts) / parts, method="nearest")) if len(ids) else ids
 
