@@ -71,7 +71,7 @@ def token_links(a_ends: np.ndarray, b_ends: np.ndarray, kind: str) -> tuple[np.n
         a, b = incidence(a_ends - 1, a_ends), incidence(b_ends - 1, b_ends)
         width = int(a_ends[-1]) if len(a_ends) else 0
     elif kind == "group":
-        common = np.intersect1d(a_ends, b_ends)
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a, b = (incidence(group, group + 1) for group in (np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)))
         width = len(common)
     else:
@@ -121,7 +121,7 @@ class Aligner:
         # Texts stand behind each other on one line of bytes, so that one product links them all.
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         rows, columns, _ = token_links(a_ends, b_ends, self.kind)
-        common = np.intersect1d(a_ends, b_ends)
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
         order = np.argsort(np.concatenate((a_group * 2, b_group * 2 + 1)), kind="stable")
         parts = np.concatenate((a * 2 + (common[a_group] == a_ends),
