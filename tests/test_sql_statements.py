@@ -5,10 +5,10 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from tarmac.plans import cleaning, modelling, profiling, streams
+from tarmac.plans import cleaning, history, modelling, profiling, streams
 
 PAIRS = []
-for module in (cleaning, profiling, modelling, streams):
+for module in (cleaning, history, profiling, modelling, streams):
     for attr in dir(module):
         if attr.endswith("_SQL") and attr not in ("PREPARED_SQL",):
             name = attr[:-4].lower()
