@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import integer_text
-from tarmac.operators.cleaning import filter_not_cancelled
+from tarmac.operators.cleaning import evaluate_once, filter_not_cancelled
 from tarmac.schema import (
     CANCELLATION_COLUMNS, CATEGORICAL_COLUMNS, CLOCK_COLUMNS, INTEGER_COLUMNS, LABEL, LEAKAGE_COLUMNS, NUMERIC_CANDIDATES,
     NUMERIC_FEATURES, RAW_COLUMNS)
@@ -58,7 +58,7 @@ def numeric_profile(prepared: DataFrame, columns=(*NUMERIC_CANDIDATES, LABEL)) -
     column = Window.partitionBy("column_name")
     known = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).over(column)
     below = F.sum("n").over(column.orderBy(F.col("number").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0))
-    counted = (value_counts(prepared, columns, {"n": F.lit(1)}).withColumn("number", F.col("value").cast("int"))
+    counted = (value_counts(evaluate_once(prepared.select(*columns)), columns, {"n": F.lit(1)}).withColumn("number", F.col("value").cast("int"))
                .withColumns({"known": known, "below": below}))
     # Integer sums are exact, so the deviation doesn't depend on the order of rows.
     number, n = F.col("number").cast("decimal(20,0)"), F.col("n")

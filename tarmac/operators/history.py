@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import integer_text
+from tarmac.operators.cleaning import evaluate_once
 from tarmac.schema import FEED_TIMESTAMP, LABEL, RAW_COLUMNS
 
 # What identifies a flight: numbers are compared by value, codes as they are written.
@@ -56,7 +57,7 @@ def with_inbound_delay(prepared: DataFrame) -> DataFrame:
     """
     columns = prepared.columns
     aircraft = F.upper(F.trim("TailNum"))
-    known = prepared.withColumns({
+    known = evaluate_once(prepared).withColumns({
         "_aircraft": F.when(~aircraft.isin("", "0"), aircraft), "_departure": F.col("CRSDepTime") + F.col("DepDelay")})
     follows = F.col("_aircraft").isNotNull() & F.col("_departure").isNotNull()
     apart = F.when(~follows, F.xxhash64(*columns))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import PCA, PCAModel, OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -171,16 +171,6 @@ def score(model: PipelineModel, df: DataFrame, keep=None) -> DataFrame:
     return model.transform(df).select(*keep, PREDICTION)
 
 
-def training_history(model: PipelineModel, spark) -> DataFrame:
-    """``(iteration, objective)`` of the fit just made; a reloaded model keeps none."""
-    lr = regression_stage(model)
-    if not lr.hasSummary:
-        raise ValueError("the model holds no training summary; history is kept at fit time only")
-    history = list(lr.summary.objectiveHistory)
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)],
-                                 "iteration int, objective double")
-
-
 def total_iterations(model: PipelineModel) -> int:
     return int(regression_stage(model).summary.totalIterations)
 
@@ -218,3 +208,53 @@ def residuals(predictions: DataFrame, label: str = LABEL) -> DataFrame:
     return predictions.select(
         F.col(label), F.col(PREDICTION),
         (F.col(label) - F.col(PREDICTION)).cast("double").alias("residual"))
+
+
+def unseen_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``unseen``: the columns whose value the model's training rows didn't hold, in the model's order.
+
+    The model skips rows that have any. The fitted vocabularies themselves tell, so nothing is joined.
+    """
+    indexers = [stage.copy().setHandleInvalid("keep") for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    found = []
+    for stage in indexers:
+        outputs = stage.getOutputCols() if stage.isSet(stage.inputCols) else [stage.getOutputCol()]
+        # A value that isn't in the vocabulary gets the number behind its last one.
+        found += [(output, len(labels)) for output, labels in zip(outputs, stage.labelsArray, strict=True)]
+    unseen = [F.when(F.col(output) == size, F.lit(column))
+              for column, (output, size) in zip(kept_categoricals(model), found, strict=True)]
+    flagged = PipelineModel(indexers).transform(rows)
+    return flagged.select(*rows.columns, F.array_compact(F.array(*unseen).cast("array<string>")).alias("unseen"))
+
+
+def column_roles(model: PipelineModel) -> list[tuple[str, int, str]]:
+    """``(role, position, column)`` for the label, inputs, feature vector and prediction of a fitted or loaded model."""
+    regression = regression_stage(model)
+    encoded = {f"{c}_onehot" for c in kept_categoricals(model)}
+    (assembler,) = (stage for stage in model.stages if isinstance(stage, VectorAssembler))
+    roles = {"label": [regression.getLabelCol()], "categorical": kept_categoricals(model),
+             "numeric": [c for c in assembler.getInputCols() if c not in encoded],
+             "features": [regression.getFeaturesCol()], "prediction": [regression.getPredictionCol()]}
+    return [(role, place, c) for role, columns in roles.items() for place, c in enumerate(columns, 1)]
+
+
+def input_weights(model: PipelineModel) -> list[tuple[str, str | None, float]]:
+    """``(column, value, weight)``: what the intercept, each category and each unit of a number add to a prediction.
+
+    The weights of the components, multiplied by the components, are those of the assembled
+    inputs. The last category of a column is encoded as all zeros and adds nothing.
+    """
+    regression = regression_stage(model)
+    weights = regression.coefficients.toArray()
+    for stage in model.stages:
+        if isinstance(stage, PCAModel):
+            weights = stage.pc.toArray() @ weights
+    labels = [values for stage in model.stages if isinstance(stage, StringIndexerModel) for values in stage.labelsArray]
+    terms = [("intercept", None, float(regression.intercept))]
+    at = 0
+    for column, values in zip(kept_categoricals(model), labels, strict=True):
+        terms += [(column, value, float(weight)) for value, weight in
+                  zip(values, [*weights[at:at + len(values) - 1], 0.0], strict=True)]
+        at += len(values) - 1
+    numerics = [column for role, _, column in column_roles(model) if role == "numeric"]
+    return terms + [(column, None, float(weight)) for column, weight in zip(numerics, weights[at:], strict=True)]

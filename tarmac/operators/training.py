@@ -88,11 +88,10 @@ class TrainResult:
     kept: list = field(default_factory=list)
 
 
-def _fit_and_report(data: DataFrame, work_dir: str, spec: DelayModelSpec,
-                    model_dir: str | None = None) -> TrainResult:
+def _fit_and_report(data: DataFrame, work_dir: str, spec: DelayModelSpec) -> TrainResult:
     """Fit on the ``train`` rows of persisted ``data``, save, and report both splits."""
     model = fit_delay_model(data.filter(F.col(SPLIT) == "train"), spec)
-    model_dir = save_model(model, model_dir or os.path.join(work_dir, "model"), replace=bool(model_dir))
+    model_dir = save_model(model, os.path.join(work_dir, "model"))
     report = write_table(split_report(model, data, spec.label), os.path.join(work_dir, "report"))
     lr = regression_stage(model)
     return TrainResult(model=model, model_dir=model_dir, report=report,
@@ -102,16 +101,15 @@ def _fit_and_report(data: DataFrame, work_dir: str, spec: DelayModelSpec,
 
 
 def train(flights: DataFrame, work_dir: str, spec: DelayModelSpec = DelayModelSpec(),
-          seed: int = 42, model_dir: str | None = None) -> TrainResult:
+          seed: int = 42) -> TrainResult:
     """Split, fit on the training rows, save the model and report accuracy per split.
 
     ``flights`` are raw records or a prepared table. Writes ``<work_dir>/model``
-    and ``<work_dir>/report`` (new folders); with ``model_dir``, the model
-    replaces the one saved there. Only the columns the model reads are persisted.
+    and ``<work_dir>/report`` (new folders). Only the columns the model reads are persisted.
     """
     data = persist(split_flights(flights, seed).select(*model_columns(spec), SPLIT))
     try:
-        return _fit_and_report(data, work_dir, spec, model_dir)
+        return _fit_and_report(data, work_dir, spec)
     finally:
         data.unpersist()
 

@@ -14,10 +14,9 @@ from tarmac.operators import features as feat
 from tarmac.operators import model as mdl
 from tarmac.operators import training as trn
 from tarmac.operators.cleaning import model_ready, prepare_flights
-from tarmac.operators.joins import BROADCAST_MAX_BYTES, small_sides
 from tarmac.operators.correlation import label_correlation as correlate, strongest
 from tarmac.operators.metrics import error_by, evaluation_report as evaluate
-from tarmac.plans.sql_text import MODEL_READY, int_text, prepared_sql, with_prepared
+from tarmac.plans.sql_text import MODEL_READY, int_text, with_prepared
 from tarmac.schema import (
     CALENDAR_CANDIDATES, CATEGORICAL_COLUMNS, LABEL, NUMERIC_CANDIDATES, NUMERIC_FEATURES,
     PREPARED_COLUMNS)
@@ -215,7 +214,7 @@ def _train(spark, data_dir) -> trn.TrainResult:
 def train_delay_model(spark, data_dir):
     """Train, save and evaluate the delay model; one row per split.
 
-    The fit is registered, so later queries on the same table reuse it.
+    Later queries and applications load this model for the same table.
     """
     return train_and_register(spark, data_dir).report
 
@@ -227,7 +226,8 @@ def _training_rows(spark, data_dir):
 
 def training_history(spark, data_dir):
     """Loss after each optimizer iteration of the delay model, kept from its fit."""
-    return mdl.training_history(_train(spark, data_dir).model, spark)
+    history = _train(spark, data_dir).history
+    return spark.createDataFrame(list(enumerate(history)), "iteration int, objective double")
 
 
 def model_coefficients(spark, data_dir):
@@ -259,7 +259,7 @@ def save_and_reload_model(spark, data_dir):
     """Predictions on test rows from the fitted model and from its saved copy, side by side.
 
     The fitted model is written to a new folder and read back by a separate
-    loader; ``save_model(..., replace=True)`` replaces a model in place.
+    loader.
     """
     fitted = _train(spark, data_dir)
     folder = os.path.join(new_work_dir(spark, "saved-delay-model"), "model")
@@ -296,43 +296,11 @@ def predict_departed_flights(spark, data_dir):
     return mdl.score(model, rows)
 
 
-def _unseen_sql() -> str:
-    recent = prepared_sql("flights_recent", passthrough=("received_at",))
-    ready_recent = (f"SELECT * FROM ({recent}) AS r WHERE received_at IS NOT NULL AND "
-                    + " AND ".join(f"{c} IS NOT NULL" for c in PREPARED_COLUMNS))
-    flags = ", ".join(
-        f"CASE WHEN CAST({c} AS VARCHAR) NOT IN (SELECT DISTINCT CAST({c} AS VARCHAR) FROM ready) "
-        f"THEN '{c}' END" for c in CATEGORICAL_COLUMNS)
-    cols = ", ".join(PREPARED_COLUMNS)
-    return (f"WITH ready AS ({MODEL_READY}), recent AS ({ready_recent}), flagged AS ("
-            f"SELECT *, list_filter([{flags}], lambda x: x IS NOT NULL) AS unseen FROM recent) "
-            f"SELECT {cols}, received_at, unseen FROM flagged WHERE len(unseen) > 0")
-
-
-SKIP_UNSEEN_CATEGORIES_SQL = _unseen_sql()
-
-
-def skip_unseen_categories(spark, data_dir, columns=CATEGORICAL_COLUMNS,
-                           broadcast_max_bytes: int = BROADCAST_MAX_BYTES):
-    """Feed records a model fitted on history cannot score, with the columns at fault.
-
-    The vocabulary of each column comes from the model-ready historical
-    flights. It is written once, and each column's part is copied to every
-    task if its measured bytes allow; each check is a left join on one column.
-    """
-    vocabulary = trn.write_table(
-        feat.category_counts(_ready(spark, data_dir), columns).select("column_name", "value"),
-        os.path.join(new_work_dir(spark, "vocabularies"), "values"))
-    sides = small_sides(vocabulary, "column_name", "value", columns, broadcast_max_bytes)
+def skip_unseen_categories(spark, data_dir):
+    """Feed records that the saved delay model cannot score, with the columns whose value it never saw."""
+    model = mdl.load_model(_train(spark, data_dir).model_dir)
     rows = trn.prepare_feed(read_recent_flights(spark, data_dir))
-    for i, c in enumerate(columns):
-        seen = sides[c].select(
-            F.col("value").alias(f"_v{i}"), F.lit(True).alias(f"_seen{i}"))
-        rows = rows.join(seen, F.col(c).cast("string") == F.col(f"_v{i}"), "left")
-    unseen = F.filter(F.array(*[F.when(F.col(f"_seen{i}").isNull(), F.lit(c))
-                                for i, c in enumerate(columns)]), lambda x: x.isNotNull())
-    return (rows.withColumn("unseen", unseen).filter(F.size("unseen") > 0)
-            .select(*PREPARED_COLUMNS, "received_at", "unseen"))
+    return mdl.unseen_categories(model, rows).filter(F.size("unseen") > 0)
 
 
 def _tune(spark, data_dir, refit: bool = True) -> trn.TuneResult:

@@ -21,19 +21,13 @@ def _feed(spark, data_dir):
     return fd.read_feed(spark, os.path.join(data_dir, _FEED_TABLE))
 
 
-def _drain(query):
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def stream_prepare_flights(spark, data_dir):
     """Clean the feed continuously into a table (and audit rows into another)."""
     work = new_work_dir(spark, "stream-prepare")
     tables = fd.run_prepare(_feed(spark, data_dir), os.path.join(work, "prepared"),
                             os.path.join(work, "audit"), os.path.join(work, "checkpoints"))
     for q in tables:
-        _drain(q)
+        fd.drain(q)
     return spark.read.parquet(os.path.join(work, "prepared"))
 
 
@@ -41,7 +35,7 @@ def stream_audit_cancellation_codes(spark, data_dir):
     """Divert feed records with stray cancellation codes into a quarantine table."""
     work = new_work_dir(spark, "stream-audit")
     table = os.path.join(work, "audit")
-    _drain(fd.append_to_table(fd.audited_feed(_feed(spark, data_dir)), table,
+    fd.drain(fd.append_to_table(fd.audited_feed(_feed(spark, data_dir)), table,
                               os.path.join(work, "checkpoint")))
     return spark.read.parquet(table)
 
@@ -55,7 +49,7 @@ def stream_score_flights(spark, data_dir):
     model = mdl.load_model(delay_model(spark, data_dir).model_dir)
     work = new_work_dir(spark, "stream-score")
     table = os.path.join(work, "scored")
-    _drain(fd.append_to_table(fd.scored_feed(_feed(spark, data_dir), model), table,
+    fd.drain(fd.append_to_table(fd.scored_feed(_feed(spark, data_dir), model), table,
                               os.path.join(work, "checkpoint")))
     return spark.read.parquet(table)
 
@@ -64,7 +58,7 @@ def stream_delay_by_carrier(spark, data_dir):
     """Running flights and mean arrival delay per carrier over the feed."""
     work = new_work_dir(spark, "stream-carrier")
     table = os.path.join(work, "by_carrier")
-    _drain(fd.publish_snapshot(fd.delay_by_carrier(_feed(spark, data_dir)), table,
+    fd.drain(fd.publish_snapshot(fd.delay_by_carrier(_feed(spark, data_dir)), table,
                                os.path.join(work, "checkpoint")))
     return fd.read_snapshot(spark, table)
 
@@ -73,7 +67,7 @@ def stream_flight_counts_by_date(spark, data_dir):
     """Running flights and mean arrival delay per flight date over the feed."""
     work = new_work_dir(spark, "stream-dates")
     table = os.path.join(work, "by_date")
-    _drain(fd.publish_snapshot(fd.flight_counts_by_date(_feed(spark, data_dir)), table,
+    fd.drain(fd.publish_snapshot(fd.flight_counts_by_date(_feed(spark, data_dir)), table,
                                os.path.join(work, "checkpoint")))
     return fd.read_snapshot(spark, table)
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from tarmac.functions.calendar import flight_date
 from tarmac.operators.cleaning import (
     audit_cancellation_code, filter_not_cancelled, prepare_flights)
+from tarmac.operators.least_squares import fit_sums
 from tarmac.operators.model import PREDICTION
 from tarmac.operators.training import prepare_feed
 from tarmac.schema import FEED_TIMESTAMP, LABEL, PREPARED_COLUMNS, RAW_COLUMNS
@@ -145,3 +146,33 @@ def run_prepare(feed: DataFrame, table_dir: str, audit_dir: str, checkpoint_root
     return FeedTables(
         append_to_table(prepared_feed(feed), table_dir, f"{checkpoint_root}/prepared", available_now),
         append_to_table(audited_feed(feed), audit_dir, f"{checkpoint_root}/audit", available_now))
+
+
+def drain(query: StreamingQuery) -> None:
+    """Wait until a stream has caught up; raise what stopped it."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def store_fit_sums(feed: DataFrame, inputs, table_dir: str, checkpoint_dir: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Store the least-squares sums of every micro-batch's model-ready records as a partition of its own.
+
+    A batch that is replayed after a failure rewrites its own partition only, so no record
+    is lost or counted twice.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (fit_sums(prepare_feed(batch), inputs, LABEL).withColumn(SNAPSHOT, F.lit(batch_id).cast("bigint")).write
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(SNAPSHOT).parquet(table_dir))
+
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_fit_sums(spark: SparkSession, table_dir: str, known: DataFrame) -> DataFrame:
+    """``known`` sums, such as the history's, with those stored for the feed; a feed without records adds none."""
+    stored = spark.read.schema(known.schema).option("pathGlobFilter", "*.parquet").parquet(table_dir)
+    return known.unionByName(stored.select(known.columns))

@@ -50,26 +50,9 @@ def test_profile_scans_only_needed_columns(spark, sf001):
     assert "ArrTime:" not in read and "WeatherDelay:" not in read
 
 
-def test_unseen_check_broadcasts_the_vocabulary(spark, sf001):
+def test_unseen_check_joins_nothing(spark, sf001):
     df = modelling.skip_unseen_categories(spark, sf001)
-    df.write.format("noop").mode("overwrite").save()
-    text = _plan(df)
-    assert text.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in text
-
-
-def test_unseen_check_beyond_the_broadcast_limit(spark, sf001):
-    small = modelling.skip_unseen_categories(spark, sf001)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        shuffled = modelling.skip_unseen_categories(spark, sf001, broadcast_max_bytes=0)
-        shuffled.write.format("noop").mode("overwrite").save()
-        assert "SortMergeJoin" in _plan(shuffled)
-        got = sorted(map(str, shuffled.collect()))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    assert got == sorted(map(str, small.collect()))
+    assert _exchanges(df) == 0 and "Join" not in _plan(df)
 
 
 def test_distinct_count_of_no_rows_is_zero(spark):

@@ -47,16 +47,29 @@ def test_prepared_table_trains_like_raw_records(spark, sf001):
         prepare_flights(prepared)
 
 
-def test_changed_table_gets_a_new_model_in_place_of_the_old(spark, sf001, tmp_path):
+def test_changed_table_gets_a_new_model_beside_the_old(spark, sf001, tmp_path):
     table = str(tmp_path / "flights.parquet")
     read_flights(spark, sf001).write.parquet(table)
     first = model_store.delay_model(spark, str(tmp_path), SMALL)
     assert model_store.delay_model(spark, str(tmp_path), SMALL) is first
     read_flights(spark, sf001).filter("Month = '1'").write.mode("append").parquet(table)
     second = model_store.delay_model(spark, str(tmp_path), SMALL)
-    assert second is not first and second.model_dir == first.model_dir
-    saved = mdl.regression_stage(mdl.load_model(second.model_dir))
-    assert saved.coefficients == mdl.regression_stage(second.model).coefficients
+    assert second is not first and second.model_dir != first.model_dir
+    for fitted in (first, second):
+        saved = mdl.regression_stage(mdl.load_model(fitted.model_dir))
+        assert saved.coefficients == mdl.regression_stage(fitted.model).coefficients
+    assert model_store.delay_model(spark, str(tmp_path), SMALL) is second
+
+
+def test_another_application_loads_the_saved_model(spark, sf001, monkeypatch):
+    first = model_store.delay_model(spark, sf001, SMALL)
+    # A new driver process starts without the fits of earlier ones, and needn't train.
+    monkeypatch.setattr(model_store, "_LOADED", {})
+    monkeypatch.setattr(trn, "fit_delay_model", None)
+    again = model_store.delay_model(spark, sf001, SMALL)
+    assert again is not first and again.model_dir == first.model_dir
+    assert (again.history, again.iterations, again.kept) == (first.history, first.iterations, first.kept)
+    assert rows(again.report) == rows(first.report)
 
 
 def test_queries_of_the_shared_model_agree(spark, sf001):
