@@ -242,6 +242,13 @@ def _with_part(bounds: np.ndarray):
     return deal
 
 
+def deal_by_id(docs: DataFrame) -> DataFrame:
+    """``part, doc_id, text``: documents dealt to parts of about equal size by ranges of ``doc_id``, which isn't null."""
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    bounds = _part_bounds(docs, -(-size // PART_BYTES), rows)
+    return docs.mapInArrow(_with_part(bounds), "part long, doc_id long, text string")
+
+
 def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Each text without the passages of ``length`` bytes or more that a document with a smaller id holds.
 
@@ -254,11 +261,10 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    rows, size = known.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bucket_bits = max(1, (size // BUCKET_BYTES).bit_length())
-    bounds = _part_bounds(known, -(-size // PART_BYTES), rows)
     # All three passes over the texts read the same shuffled files.
-    dealt = known.mapInArrow(_with_part(bounds), "part long, doc_id long, text string").repartition("part")
+    dealt = deal_by_id(known).repartition("part")
 
     def first_round(key: tuple, docs: pa.Table) -> pa.Table:
         part = Part(docs, length)

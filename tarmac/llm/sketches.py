@@ -1,147 +1,144 @@
 """Document fingerprints that tell by how many passages two texts differ.
 
-A fingerprint is an invertible Bloom lookup table. Every different passage of a
-text (a sentence, a line or a piece of a long one) is hashed into one cell of each of three rows; a cell
-holds how many passages fell there and the exclusive or of their digests. Taken
-from each other, the cells of two texts lose all passages that both have. A cell
-left with a single passage gives it away; it is then removed from its other
-cells, which uncovers more. If this peeling gets stuck, the two texts are
-sketched again with more cells.
+A fingerprint is an invertible Bloom lookup table. Every different passage of a text (a
+sentence, a line or a piece of a long one) is hashed into one cell of each of three rows; a
+cell holds how many passages fell there and the sum of their digests. Taken from each
+other, the cells of two texts lose all passages that both have. A cell left with a single
+passage gives it away; it is then removed from its other cells, which uncovers more. If
+this peeling gets stuck, the two texts are sketched again with more cells.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from hashlib import blake2b, sha256
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.repeats import deal_by_id
 from tarmac.llm.tables import stored, whole_text
 
 ROWS, CELLS = 3, 8
-PEELINGS = 15
 # Sentences end at a full stop; scripts that write no spaces need none behind it.
-BOUNDARY = r"\n+|(?<=[.!?؟۔።։]) +|(?<=[。．！？｡।॥။។༎།]) *"
+BOUNDARY = re.compile(r"\n+|(?<=[.!?؟۔።։]) +|(?<=[。．！？｡।॥။།༎]) *")
 # Passages up to so many characters stay whole; longer ones are cut into pieces of about the mean length.
 WHOLE, MEAN_PIECE, LONGEST = 120, 40, 240
-# Ids per window: unique ids put at most so many documents in one.
-ID_SPAN = 2048
-
-
-def _pieces(part: str) -> str:
-    """SQL for ``part`` cut into pieces of at most ``LONGEST`` characters.
-
-    Behind its first ``WHOLE`` characters, it is cut wherever the last three
-    characters have a certain hash. Such places move along with the text, so an
-    edit changes only the pieces that it touches.
-    """
-    # The array is bound to a variable, so that it isn't split again for each character.
-    marked = f"""transform(array(split(substring({part}, {WHOLE + 1}), '')), chars -> array_join(transform(chars, (c, i) ->
-        if(i >= 2 AND pmod(xxhash64(chars[greatest(i - 2, 0)], chars[greatest(i - 1, 0)], c), {MEAN_PIECE}) = 0,
-           concat(c, '\\n'), c)), ''))[0]"""
-    return f"""if(char_length({part}) <= {WHOLE}, array({part}), flatten(transform(
-        split(concat(left({part}, {WHOLE}), {marked}), '\\n'),
-        piece -> regexp_extract_all(piece, '(?s).{{1,{LONGEST}}}', 0))))"""
-
-
-def passages(text: str) -> Column:
-    """Digests of the different sentences and lines of the column ``text``, long ones in pieces."""
-    return F.expr(f"""array_distinct(transform(flatten(transform(
-        filter(split({text}, r'{BOUNDARY}'), part -> part != ''), part -> {_pieces("part")})), piece -> xxhash64(piece)))""")
-
-
-def _cell(digest: str, row: str, cells: str) -> str:
-    return f"pmod(xxhash64({digest}, {row}), {cells})"
+ROW_FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9]], np.uint64)
+MARK = np.uint64(0xFF51AFD7ED558CCD)
 
 
-def fingerprint(digests: str) -> Column:
-    """The small sketch of a text as a string: per cell, a count and the digests' exclusive or."""
-    place = _cell("d", f"c div {CELLS}", str(CELLS))
-    return F.expr(f"""array_join(transform(sequence(0, {ROWS * CELLS - 1}), c -> aggregate(
-        filter({digests}, d -> {place} = c % {CELLS}), named_struct('n', 0, 'x', 0L),
-        (a, d) -> named_struct('n', a.n + 1, 'x', a.x ^ d), a -> concat(a.n, ':', lower(hex(a.x))))), ',')""")
+def _pieces(part: str) -> list[str]:
+    """A passage in pieces of at most ``LONGEST`` characters.
 
-
-def _peeled(cells: DataFrame, row: int) -> DataFrame:
-    """Take the passages that stand alone in a cell of one row out of the other rows.
-
-    Within one row a passage has a single cell, so none is taken out twice.
-    """
-    alone = f"r = {row} AND abs(n) = 1 AND mark = xxhash64(x)"
-    removed = ", ".join(f"named_struct('r', {r}, 'c', {_cell('x', str(r), 'cells')}, 'n', -n, 'x', x, 'mark', mark, "
-                        f"'found', 0L)" for r in range(ROWS) if r != row)
-    rows = cells.withColumn("out", F.expr(f"""explode(CASE WHEN {alone} THEN array({removed},
-        named_struct('r', -1, 'c', 0L, 'n', 0L, 'x', 0L, 'mark', 0L, 'found', 1L))
-        ELSE array(named_struct('r', r, 'c', c, 'n', n, 'x', x, 'mark', mark, 'found', found)) END)"""))
-    return _summed(rows.select("pair", "cells", "out.*"))
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("pair", "cells", "r", "c").agg(
-        F.sum("n").alias("n"), F.bit_xor("x").alias("x"), F.bit_xor("mark").alias("mark"),
-        F.sum("found").alias("found"))
-
-
-def differences(pairs: DataFrame, cells: Column) -> DataFrame:
-    """``pair, different``: in how many passages two texts differ; null if peeling got stuck.
-
-    ``pairs`` has ``pair, one, other`` and is partitioned by ``pair``, so that
-    all cells of a pair stay in one task. Adding the passages of one text and
-    taking off those of the other leaves the difference of their sketches.
-    """
-    signed = F.explode(F.expr("""concat(transform(one, d -> named_struct('x', d, 'n', 1L)),
-                                        transform(other, d -> named_struct('x', d, 'n', -1L)))"""))
-    each_row = ", ".join(f"named_struct('r', {r}, 'c', {_cell('p.x', str(r), 'cells')})" for r in range(ROWS))
-    state = _summed(pairs.select("pair", cells.cast("long").alias("cells"), signed.alias("p"))
-                    .select("pair", "cells", "p", F.expr(f"explode(array({each_row}))").alias("at"))
-                    .select("pair", "cells", "at.*", "p.n", "p.x",
-                            F.xxhash64("p.x").alias("mark"), F.lit(0).cast("long").alias("found")))
-    for peeling in range(PEELINGS):
-        state = _peeled(state, peeling % ROWS)
-    return state.groupBy("pair").agg(
-        F.when(~F.bool_or(F.expr("n != 0 OR x != 0 OR mark != 0")), F.sum("found")).alias("different"))
-
-
-def likeness(pairs: DataFrame) -> DataFrame:
-    """``pair, likeness``: the share of passages that two texts have in common.
-
-    The first try uses sketches as small as the fingerprints, the next ones as
-    many cells as the texts have passages, and twice as many after each failure.
+    Behind its first ``WHOLE`` characters, it is cut wherever the last three characters
+    have a certain hash. Such places move along with the text, so an edit changes only
+    the pieces that it touches.
     """
-    done, left, cells, growth = None, pairs, F.lit(CELLS), 1
-    total = F.size("one") + F.size("other")
-    gap = F.when(total == 0, 0).otherwise(F.coalesce("different", F.when(F.col("one") == F.col("other"), 0)))
-    likeness = F.when(total == 0, 1.0).otherwise((total - F.col("gap")) / (total + F.col("gap")))
-    while True:
-        # One shuffle serves the sketches and the join; only texts to be tried again keep their digests.
-        left = left.repartition("pair")
-        tried = stored(left.join(differences(left, cells), "pair", "left").withColumn("gap", gap).select(
-            "pair", likeness.alias("likeness"),
-            *(F.when(F.col("gap").isNull(), F.col(side)).alias(side) for side in ("one", "other"))),
-            "sketch-differences")
-        found = tried.where("likeness IS NOT NULL").select("pair", "likeness")
-        done = found if done is None else done.unionByName(found)
-        left = tried.where("likeness IS NULL").drop("likeness")
-        if left.isEmpty():
-            return done
-        cells = F.ceil(total * 0.7 * growth) + 4
-        growth *= 2
-
-
-def with_next(docs: DataFrame) -> DataFrame:
-    """Add the text of the document with the next larger id (after the last: the first) as ``next_text``.
-
-    Ids are cut into spans that a task can order. The first document of each
-    span is also sent to the span before it.
+    if len(part) <= WHOLE:
+        return [part]
+    signs = np.frombuffer(part.encode("utf-32-le"), np.uint32)
+    hashes = (signs[2:] * np.uint32(0x9E3779B1) + signs[1:-1]) * np.uint32(0x85EBCA6B) + signs[:-2] * np.uint32(0xC2B2AE35)
+    cuts = np.flatnonzero((hashes >> np.uint32(8)) % np.uint32(MEAN_PIECE) == 0) + 3
+    ends = [WHOLE, *cuts[(cuts > WHOLE) & (cuts < len(part))].tolist(), len(part)]
+    return [part[at:min(at + LONGEST, end)] for start, end in zip([0, *ends], ends) for at in range(start, end, LONGEST)]
+
+
+def passages(text: str) -> np.ndarray:
+    """Sorted digests of the different sentences and lines of a text, long ones in pieces."""
+    pieces = {piece for part in BOUNDARY.split(text) if part for piece in _pieces(part)}
+    digests = b"".join(blake2b(piece.encode(), digest_size=8).digest() for piece in pieces)
+    return np.unique(np.frombuffer(digests, "<u8"))
+
+
+def _places(digests: np.ndarray, cells: int) -> np.ndarray:
+    """The cell of each digest in each row, counted through all rows."""
+    mixed = (digests ^ digests >> np.uint64(31)) * ROW_FACTORS
+    return ((mixed >> np.uint64(20)) % np.uint64(cells)).astype(np.int64) + np.arange(ROWS)[:, None] * cells
+
+
+def _marks(digests: np.ndarray) -> np.ndarray:
+    mixed = (digests ^ digests >> np.uint64(33)) * MARK
+    return mixed ^ mixed >> np.uint64(29)
+
+
+class Sketch:
+    """Per cell: a count, the sum of digests, and the sum of their marks, which tell single digests from sums."""
+
+    def __init__(self, digests: np.ndarray, cells: int):
+        self.cells = cells
+        self.counts = np.zeros(ROWS * cells, np.int64)
+        self.sums, self.marks = np.zeros((2, ROWS * cells), np.uint64)
+        self.add(digests, np.ones(len(digests), np.int64))
+
+    def add(self, digests: np.ndarray, signs: np.ndarray) -> None:
+        places, signs = _places(digests, self.cells), np.broadcast_to(signs, (ROWS, len(digests)))
+        factors = signs.astype(np.uint64)
+        np.add.at(self.counts, places, signs)
+        np.add.at(self.sums, places, digests * factors)
+        np.add.at(self.marks, places, _marks(digests) * factors)
+
+    def __str__(self) -> str:
+        return ",".join(f"{n}:{x:x}" for n, x in zip(self.counts.tolist(), self.sums.tolist(), strict=True))
+
+    def differences(self, other: "Sketch") -> np.ndarray | None:
+        """The digests that only one of two sketches holds; nothing if peeling gets stuck."""
+        left, found = Sketch(np.empty(0, np.uint64), self.cells), []
+        left.counts, left.sums, left.marks = (a - b for a, b in zip(
+            (self.counts, self.sums, self.marks), (other.counts, other.sums, other.marks), strict=True))
+        while True:
+            single = np.flatnonzero(np.abs(left.counts) == 1)
+            signs = left.counts[single]
+            digests = left.sums[single] * signs.astype(np.uint64)
+            true = _marks(digests) * signs.astype(np.uint64) == left.marks[single]
+            digests, first = np.unique(digests[true], return_index=True)
+            if not len(digests):
+                break
+            left.add(digests, -signs[true][first])
+            found.append(digests)
+        if left.counts.any() or left.sums.any() or left.marks.any():
+            return None
+        return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
+def likeness(one: np.ndarray, other: np.ndarray) -> float:
+    """The share of all passages that two texts have in common, told by their sketches.
+
+    The first try uses sketches as small as the fingerprints, the next ones as many cells as
+    the texts have passages, and twice as many after each failure.
     """
-    span = F.floor(F.col("doc_id") / ID_SPAN)
-    heads = docs.groupBy(span.alias("span")).agg(F.min("doc_id").alias("head"))
-    around = Window.orderBy("span")
-    every = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = stored(heads.select("head", F.coalesce(F.lag("span").over(around), F.last("span").over(every)).alias("to")),
-                   "span-heads")
-    own = docs.select("doc_id", "text", span.alias("span"), F.lit(False).alias("guest"))
-    guests = docs.join(heads, F.col("doc_id") == F.col("head")).select(
-        "doc_id", "text", F.col("to").alias("span"), F.lit(True).alias("guest"))
-    order = Window.partitionBy("span").orderBy("guest", "doc_id")
-    return (own.unionByName(guests).withColumn("next_text", F.lead("text").over(order))
-            .where(~F.col("guest")).drop("guest", "span"))
+    total, cells = len(one) + len(other), CELLS
+    if not total:
+        return 1.0
+    # The counts of both texts bound the difference from below, so hopeless tries are left out.
+    if abs(len(one) - len(other)) > ROWS * CELLS:
+        cells = total // 2 + CELLS
+    while (different := Sketch(one, cells).differences(Sketch(other, cells))) is None:
+        cells = max(2 * cells, total // 2 + CELLS) if cells > CELLS else total // 2 + CELLS + 1
+    return (total - len(different)) / (total + len(different))
+
+
+def _compare(docs: pa.Table) -> pa.Table:
+    """Compare the documents of one range of ids; a guest follows the last one."""
+    docs = docs.sort_by([("guest", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
+    own = docs.num_rows - pc.sum(docs["guest"]).as_py()
+    names = ("n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    rows = []
+    text = docs["text"][0].as_py() if own else ""
+    digests = passages(text)
+    for at in range(1, own + 1):
+        after = docs["text"][at].as_py()
+        cut = len(text) // 4
+        edited = text[:len(text) - cut] + after[:cut]
+        changed, following = passages(edited), passages(after)
+        rows.append((len(text), sha256(edited.encode()).hexdigest(), str(Sketch(digests, CELLS)), str(Sketch(changed, CELLS)),
+                     likeness(digests, changed), likeness(digests, following)))
+        text, digests = after, following
+    columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+    types = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64())
+    return pa.table({"doc_id": docs["doc_id"].slice(0, own)}
+                    | {name: pa.array(c, t) for name, c, t in zip(names, columns, types, strict=True)})
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -151,24 +148,17 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     the start of the next document, or all it has. Returns ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``, a
     row for each row of ``docs`` with an id. Null texts count as empty; two
-    empty texts are alike. A single document is its own next one. Rows that
-    repeat an id follow each other.
+    empty texts are alike. The first document follows the last one, and a single
+    document itself. Rows that repeat an id follow each other.
     """
-    texts = with_next(docs.where("doc_id IS NOT NULL").select("doc_id", whole_text().alias("text")))
-    size = F.char_length("text")
-    cut = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
-    versions = stored(texts.withColumn("edited", edited).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", size.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"), passages("text").alias("one"),
-        passages("edited").alias("changed"), passages("next_text").alias("following")), "versions")
-    others = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("changed").alias("other")),
-                               F.struct(F.lit(1).alias("kind"), F.col("following").alias("other"))))
-    pairs = versions.select("row", "one", others.alias("o")).select(
-        (F.col("row") * 2 + F.col("o.kind")).alias("pair"), "one", "o.other")
-    near = (likeness(pairs).groupBy(F.shiftright("pair", 1).alias("row"))
-            .agg(F.max(F.when(F.col("pair") % 2 == 0, F.col("likeness"))).alias("near_edited"),
-                 F.max(F.when(F.col("pair") % 2 == 1, F.col("likeness"))).alias("near_next")))
-    return versions.join(near, "row").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint("one").alias("fingerprint"),
-        fingerprint("changed").alias("edited_fingerprint"), "near_edited", "near_next")
+    dealt = deal_by_id(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text")))
+    # One row per part: its first document also goes to the part before, the very first one to the last part.
+    order = Window.partitionBy(F.lit(0)).orderBy("part")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    heads = stored(dealt.groupBy("part").agg(F.min("doc_id").alias("head")).select(
+        "head", F.coalesce(F.lag("part").over(order), F.last("part").over(every)).alias("to")), "part-heads")
+    guests = dealt.join(heads, F.col("doc_id") == F.col("head")).select(
+        F.col("to").alias("part"), "doc_id", "text", F.lit(True).alias("guest"))
+    return dealt.withColumn("guest", F.lit(False)).unionByName(guests).groupBy("part").applyInArrow(
+        _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                  "near_edited double, near_next double")

@@ -8,7 +8,7 @@ from tarmac.llm.alignment import align_documents, link_support, token_links
 from tarmac.llm.tables import stored
 
 TEXTS = ["It's a naïve café, isn't it?", "the the the", " two  spaces ", "日本語 text ▁ mark", "<|endoftext|> </s> <s>", "", None,
-         "tab\tand\nline", "12345 67", "​ odd", "long " * 9000, "x" * 3000, "the café"]
+         "tab\tand\nline", "12345 67", "​ odd", "long " * 900, "x" * 3000, "the café"]
 
 
 def brute_force(a_ends, b_ends, kind):

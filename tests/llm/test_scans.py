@@ -1,7 +1,11 @@
 import gzip
+import hashlib
 import random
 import re
 
+import pytest
+
+from tarmac.llm import repeats
 from tarmac.llm.secrets import find_secrets
 from tarmac.llm.sketches import compare_versions, passages
 from tarmac.llm.toxicity import drop_toxic, toxicity_scores
@@ -67,9 +71,24 @@ def test_texts_without_sentence_ends_have_passages_too(spark):
     stops = ["。".join(text[i:i + 20] for i in range(0, 1000, 20)) for text in signs]
     rows = compare_versions(spark.createDataFrame(list(enumerate(words + signs + stops)), "doc_id long, text string")).collect()
     assert len(rows) == 6 and all(0.3 < r.near_edited < 0.75 and r.near_next < 0.1 for r in rows)
-    row = spark.createDataFrame([(words[0], "new " + words[0])], "one string, other string").select(
-        passages("one").alias("one"), passages("other").alias("other")).first()
-    assert 0 < len(set(row.one) - set(row.other)) <= 2
+    assert 0 < len(set(passages(words[0])) - set(passages("new " + words[0]))) <= 2
+
+
+def test_versions_equal_a_plain_comparison(spark, monkeypatch):
+    # Several parts, ids far apart, and rows that repeat an id.
+    monkeypatch.setattr(repeats, "PART_BYTES", 2000)
+    draw = random.Random(2)
+    docs = sorted((draw.randrange(10**12), ". ".join(f"é{draw.randrange(40)} s" for _ in range(draw.choice([0, 3, 30, 90]))))
+                  for _ in range(120))
+    found = sorted(compare_versions(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    for row, (doc_id, text), (_, after) in zip(found, docs, docs[1:] + docs[:1], strict=True):
+        edited = text[:len(text) - len(text) // 4] + after[:len(text) // 4]
+        one, changed, following = map(set, map(passages, (text, edited, after)))
+        assert (row.doc_id, row.n_chars, row.edited_sha256) == (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row.near_edited == pytest.approx(len(one & changed) / len(one | changed) if one | changed else 1)
+        assert row.near_next == pytest.approx(len(one & following) / len(one | following) if one | following else 1)
+    same = compare_versions(spark.createDataFrame([(1, "a. b"), (2, "a. b"), (3, "c")], "doc_id long, text string")).collect()
+    assert len({r.fingerprint for r in same}) == 2
 
 
 def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
