@@ -30,14 +30,12 @@ MARK = np.uint64(0xFF51AFD7ED558CCD)
 
 
 def _pieces(part: str) -> list[str]:
-    """A passage in pieces of at most ``LONGEST`` characters.
+    """A long passage in pieces of at most ``LONGEST`` characters.
 
     Behind its first ``WHOLE`` characters, it is cut wherever the last three characters
     have a certain hash. Such places move along with the text, so an edit changes only
     the pieces that it touches.
     """
-    if len(part) <= WHOLE:
-        return [part]
     signs = np.frombuffer(part.encode("utf-32-le"), np.uint32)
     hashes = (signs[2:] * np.uint32(0x9E3779B1) + signs[1:-1]) * np.uint32(0x85EBCA6B) + signs[:-2] * np.uint32(0xC2B2AE35)
     cuts = np.flatnonzero((hashes >> np.uint32(8)) % np.uint32(MEAN_PIECE) == 0) + 3
@@ -47,7 +45,9 @@ def _pieces(part: str) -> list[str]:
 
 def passages(text: str) -> np.ndarray:
     """Sorted digests of the different sentences and lines of a text, long ones in pieces."""
-    pieces = {piece for part in BOUNDARY.split(text) if part for piece in _pieces(part)}
+    parts = set(BOUNDARY.split(text)) - {""}
+    long = {part for part in parts if len(part) > WHOLE}
+    pieces = (parts - long).union(*map(_pieces, long))
     digests = b"".join(blake2b(piece.encode(), digest_size=8).digest() for piece in pieces)
     return np.unique(np.frombuffer(digests, "<u8"))
 
@@ -73,11 +73,10 @@ class Sketch:
         self.add(digests, np.ones(len(digests), np.int64))
 
     def add(self, digests: np.ndarray, signs: np.ndarray) -> None:
-        places, signs = _places(digests, self.cells), np.broadcast_to(signs, (ROWS, len(digests)))
-        factors = signs.astype(np.uint64)
-        np.add.at(self.counts, places, signs)
-        np.add.at(self.sums, places, digests * factors)
-        np.add.at(self.marks, places, _marks(digests) * factors)
+        places, factors = _places(digests, self.cells), signs.astype(np.uint64)
+        for cells, values in ((self.counts, signs), (self.sums, digests * factors), (self.marks, _marks(digests) * factors)):
+            for row in places:
+                np.add.at(cells, row, values)
 
     def __str__(self) -> str:
         return ",".join(f"{n}:{x:x}" for n, x in zip(self.counts.tolist(), self.sums.tolist(), strict=True))
@@ -87,7 +86,8 @@ class Sketch:
         left, found = Sketch(np.empty(0, np.uint64), self.cells), []
         left.counts, left.sums, left.marks = (a - b for a, b in zip(
             (self.counts, self.sums, self.marks), (other.counts, other.sums, other.marks), strict=True))
-        while True:
+        # Every turn uncovers a passage at least, so more turns than cells mean that the sums deceive.
+        for _ in range(ROWS * self.cells):
             single = np.flatnonzero(np.abs(left.counts) == 1)
             signs = left.counts[single]
             digests = left.sums[single] * signs.astype(np.uint64)
