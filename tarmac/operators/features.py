@@ -61,29 +61,16 @@ def feature_layout(vocabulary: DataFrame, columns=CATEGORICAL_COLUMNS,
                    numerics=NUMERIC_FEATURES) -> DataFrame:
     """One row per feature-vector position: its source column and category.
 
-    Columns with fewer than two values are pruned; the remaining one-hot
-    blocks follow ``columns`` order and the numeric inputs come last.
+    Columns with fewer than two values have no slot; the other one-hot blocks
+    follow ``columns`` order and the numeric inputs come last. The numbering
+    window holds the vocabulary, which the model stores anyway.
     """
-    widths = {r["column_name"]: r["n"] - 1 for r in
-              vocabulary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    kept = [c for c in columns if widths.get(c, 0) >= 1]
-    offsets, total = {}, 0
-    for c in kept:
-        offsets[c] = total
-        total += widths[c]
-    offset = F.create_map(*[x for c in kept for x in (F.lit(c), F.lit(offsets[c]))]) if kept else None
-    slots = one_hot_slots(vocabulary).filter(F.col("slot").isNotNull())
-    if kept:
-        blocks = slots.filter(F.col("column_name").isin(kept)).select(
-            (F.element_at(offset, F.col("column_name")) + F.col("slot")).cast("int").alias("position"),
-            F.col("column_name").alias("source_column"), "value")
-    else:
-        blocks = slots.limit(0).select(F.col("slot").alias("position"),
-                                       F.col("column_name").alias("source_column"), "value")
-    spark = vocabulary.sparkSession
-    names = F.array(*[F.lit(n) for n in numerics])
-    tail = spark.range(len(numerics)).select(
-        (F.col("id") + total).cast("int").alias("position"),
-        F.element_at(names, (F.col("id") + 1).cast("int")).alias("source_column"),
-        F.lit(None).cast("string").alias("value"))
-    return blocks.unionByName(tail)
+    block = F.array_position(F.array(*map(F.lit, columns)), F.col("column_name"))
+    slots = one_hot_slots(vocabulary).filter(F.col("slot").isNotNull() & (block > 0)).select(
+        block.alias("block"), "slot", F.col("column_name").alias("source_column"), "value")
+    tail = vocabulary.sparkSession.createDataFrame(
+        [(len(columns) + 1, i, name, None) for i, name in enumerate(numerics)],
+        "block long, slot int, source_column string, value string")
+    order = Window.partitionBy(F.lit(0)).orderBy("block", "slot")
+    return slots.unionByName(tail).select(
+        (F.row_number().over(order) - 1).cast("int").alias("position"), "source_column", "value")
