@@ -6,7 +6,7 @@ distance within a document, and a weak part is reported when at most 200
 characters lie between it and its complement.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import stored, whole_text
@@ -25,40 +25,51 @@ ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
          "identifier": "identifier", "key": "secret", "endpoint": "endpoint"}
 LEAST_VALUE = 12
 SCOPE_CHARS = 200
-SPAN = "struct<start: int, rank: int, end: int, kind: string>"
+STEPS = "array<struct<kind: string, rank: int, gap: int, length: int, counts: boolean>>"
 
 
-def _spans(kind: str, pattern: str, rank: int) -> Column:
-    """All matches in ``text`` with their places in code points.
+def _steps(kind: str, pattern: str, rank: int) -> Column:
+    """The length of each match in ``text`` and of the stretch before it, in code points."""
+    def step(gap: Column, match: Column) -> Column:
+        value = F.regexp_extract(match, pattern, 2) if kind == "assign" else None
+        counts = match.isNotNull() if value is None else F.char_length(value) >= LEAST_VALUE
+        return F.struct(F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), F.char_length(gap).alias("gap"),
+                        F.char_length(match).alias("length"), counts.alias("counts"))
 
-    Matches and the stretches between them alternate, so their lengths add up
-    to the places.
-    """
     text = F.col("text")
-    none = F.expr(f"CAST(array() AS array<{SPAN}>)")
-    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-
-    def add(so_far: Column, step: Column) -> Column:
-        start = so_far.at + F.char_length(step.gap)
-        end = start + F.coalesce(F.char_length(step.match), F.lit(0))
-        counts = step.match.isNotNull()
-        if kind == "assign":
-            counts &= F.char_length(F.regexp_extract(step.match, pattern, 2)) >= LEAST_VALUE
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(counts, F.array_append(so_far.spans, span))
-                        .otherwise(so_far.spans).alias("spans"))
-
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done.spans)
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    steps = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), step)
+    return F.when(text.rlike(pattern), steps.cast(STEPS)).otherwise(F.array().cast(STEPS))
 
 
-def _written(spans: Column) -> Column:
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-
+def found_spans(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, start, rank, end, kind``: every strong match, and the weak ones that overlap none.
 
-def linked_parts(parsed: DataFrame) -> DataFrame:
-    """``row, linked``: the weak spans of each row whose complement is near.
+    Each row of ``docs`` also has one row without a span. Matches and the
+    stretches between them alternate, so their lengths add up to the places. A
+    weak match overlaps no strong one if those that start before its end all end
+    before its start. Both are running sums over the matches of one text, so
+    time grows with their number and not with its square.
+    """
+    patterns = {**STRONG, **WEAK}
+    steps = F.concat(*(_steps(kind, pattern, rank) for rank, (kind, pattern) in enumerate(patterns.items())),
+                     F.array(F.lit(None).cast(STEPS[len("array<"):-1])))
+    matches = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
+               .select("row", "doc_id", F.posexplode(steps).alias("place", "step"))
+               .select("row", "doc_id", "place", "step.*").repartition("row"))
+    so_far = Window.partitionBy("row", "rank").orderBy("place")
+    weak = F.col("kind").isin(*WEAK)
+    placed = (matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
+              .withColumn("start", F.col("end") - F.col("length")).where("kind IS NULL OR counts"))
+    # At the same place, a weak end comes before a strong start, as they only touch.
+    before = (Window.partitionBy("row").orderBy(F.when(weak, F.col("end")).otherwise(F.col("start")), F.when(weak, 0).otherwise(1))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (placed.withColumn("strong_end", F.max(F.when(~weak, F.col("end"))).over(before))
+            .where(F.col("kind").isNull() | ~weak | F.coalesce(F.col("strong_end") <= F.col("start"), F.lit(True)))
+            .select("row", "doc_id", "start", "rank", "end", "kind"))
+
+
+def linked_parts(spans: DataFrame) -> DataFrame:
+    """The weak rows of ``spans`` whose complement is near.
 
     A secret and an identifier complete each other; an endpoint needs both.
     Near means at most 200 characters between the end of one and the start of
@@ -67,24 +78,25 @@ def linked_parts(parsed: DataFrame) -> DataFrame:
     which tell whether any part is in reach.
     """
     role = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    start, end = F.col("span.start"), F.col("span.end")
-    first_stretch, last_stretch = (F.floor(place / SCOPE_CHARS) for place in (start, end))
-    parts = (parsed.where(F.size("weak") > 0)
-             .select("row", F.explode(F.concat("strong", "weak")).alias("span"))
-             .select("row", "span", role[F.col("span.kind")].alias("role")))
-    reach = (parts.select("row", "role", "span", F.explode(F.sequence(first_stretch, last_stretch)).alias("stretch"))
-             .groupBy("row", "role", "stretch").agg(F.min("span.start").alias("first"), F.max("span.end").alias("last")))
-    weak = (parts.where(F.col("span.kind").isin(*WEAK))
-            .select("row", "span", F.col("role").alias("own"),
-                    F.explode(F.sequence(first_stretch - 1, last_stretch + 1)).alias("stretch")))
+    first_stretch, last_stretch = (F.floor(F.col(place) / SCOPE_CHARS) for place in ("start", "end"))
+    parts = spans.where("kind IS NOT NULL").withColumn("own", role[F.col("kind")])
+    reach = (parts.select("row", F.col("own").alias("role"), "start", "end",
+                          F.explode(F.sequence(first_stretch, last_stretch)).alias("stretch"))
+             .groupBy("row", "role", "stretch").agg(F.min("start").alias("first"), F.max("end").alias("last")))
+    weak = parts.where(F.col("kind").isin(*WEAK)).withColumn(
+        "stretch", F.explode(F.sequence(first_stretch - 1, last_stretch + 1)))
     near = ((F.col("role") != F.col("own"))
-            & (F.col("first") - end <= SCOPE_CHARS) & (start - F.col("last") <= SCOPE_CHARS))
-    met = (weak.join(reach, ["row", "stretch"]).where(near).groupBy("row", "span", "own")
+            & (F.col("first") - F.col("end") <= SCOPE_CHARS) & (F.col("start") - F.col("last") <= SCOPE_CHARS))
+    met = (weak.join(reach, ["row", "stretch"]).where(near).groupBy(*spans.columns, "own")
            .agg(F.bool_or(F.col("role") == "secret").alias("secret"),
                 F.bool_or(F.col("role") == "identifier").alias("identifier")))
     complete = (F.when(F.col("own") == "secret", F.col("identifier")).when(F.col("own") == "identifier", F.col("secret"))
                 .otherwise(F.col("secret") & F.col("identifier")))
-    return met.where(complete).groupBy("row").agg(F.collect_list("span").alias("linked"))
+    return met.where(complete).select(*spans.columns)
+
+
+def _written(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -92,19 +104,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``. ``spans``
     lists ``kind:start:end`` by start, in code points with the end exclusive;
-    the digest covers those of the strong kinds. Null texts count as empty.
+    the digest covers those of the strong kinds. Null texts count as empty. Rows
+    that repeat an id are scanned each on their own; no documents give no rows.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    kinds = [_spans(kind, pattern, rank).alias(kind) for rank, (kind, pattern) in enumerate({**STRONG, **WEAK}.items())]
-    found = texts.select("doc_id", *kinds)
-    overlaps = "exists({0}, s -> s.start < w.end AND w.start < s.end)"
-    parsed = stored(found.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id",
-        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in STRONG),
-        F.concat(*STRONG).alias("strong"),
-        F.expr(f"filter(concat({', '.join(WEAK)}), w -> NOT {overlaps.format(f'concat({", ".join(STRONG)})')})"
-               ).alias("weak")), "secret-parts")
-    both = F.concat("strong", F.coalesce("linked", F.expr(f"CAST(array() AS array<{SPAN}>)")))
-    return parsed.join(linked_parts(parsed), "row", "left").select(
-        "doc_id", *(f"n_{kind}" for kind in STRONG), F.sha2(_written(F.col("strong")), 256).alias("base_sha256"),
-        _written(both).alias("spans"))
+    spans = stored(found_spans(docs), "secret-spans")
+    strong = F.col("kind").isNull() | F.col("kind").isin(*STRONG)
+    span = F.when(F.col("kind").isNotNull(), F.struct("start", "rank", "end", "kind"))
+    listed = (spans.where(strong).unionByName(linked_parts(spans)).groupBy("row", "doc_id")
+              .agg(F.array_sort(F.collect_list(span)).alias("spans"),
+                   *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in STRONG)))
+    base = F.filter("spans", lambda s: s.kind.isin(*STRONG))
+    return listed.select("doc_id", *(f"n_{kind}" for kind in STRONG), F.sha2(_written(base), 256).alias("base_sha256"),
+                         _written(F.col("spans")).alias("spans"))

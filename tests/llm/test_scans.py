@@ -47,6 +47,32 @@ def test_long_values_do_not_use_up_the_distance(spark):
         both, both[::-1], both, []]
 
 
+def test_base_secrets_equal_a_plain_search(spark):
+    # Invented pieces that look like credentials, some of them too short to count.
+    draw = random.Random(4)
+    pieces = ["token=", "Secret: ", "api_key\"= '", "AKIA", "MADEUP4TEST12", "0123456789abcdef", "deadbeef", "é", " ", "\n",
+              "user=bob", "pass=", "abcdefghijkl", "https://x.test/", "word", "=", "日本"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(400)] + [None, ""]
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    rows = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        found = [("assign", m) for m in assign.finditer(text) if len(m[2]) >= 12]
+        found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        base = [f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(found, key=lambda x: x[1].start())]
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert row.n_assign + row.n_access + row.n_hex == len(base) and set(base) <= set(row.spans.split(","))
+
+
+def test_a_long_list_of_checksums_is_scanned_in_one_go(spark):
+    # Checksums and user names made up for this test; the time must not grow with the square of their number.
+    text = "\n".join(f"{i:040x} user=u{i}" for i in range(60_000))
+    row = find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_hex == 60_000 and row.spans.count(",") == 119_999
+
+
 def test_fingerprints_tell_the_common_passages(spark, odd_docs, no_docs):
     texts = [". ".join(f"s{i * k % 50} t" for i in range(40)) for k in range(1, 12)]
     rows = compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
