@@ -30,6 +30,28 @@ def test_sources_reach_their_targets(spark):
     assert mixed.count() == sum(r.taken // r.size for r in rows)
 
 
+def test_small_sources_come_near_their_targets_and_reruns_agree(spark):
+    # One document holds most of a small source, which used to overshoot or miss the target by its length.
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "repeat('w ', cast(CASE WHEN id = 7 THEN 900 ELSE 1 + id * id % 60 END AS int)) AS text",
+        "CASE WHEN id < 40 THEN 'a' WHEN id < 300 THEN 'b' ELSE 'c' END AS source")
+    rows = docs.select("doc_id", "source").join(mix_sizes(docs), "doc_id").collect()
+    for source in "abc":
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.05 * own[0].target
+    assert sorted(mix_sizes(docs.repartition(7)).collect()) == sorted(mix_sizes(docs).collect())
+
+
+def test_longer_documents_are_likelier(spark):
+    docs = spark.range(20000).selectExpr(
+        "id AS doc_id", "repeat('w ', if(id % 2 = 0, 4, 64)) AS text", "if(id < 14000, 'a', 'b') AS source")
+    taken = {(r.source, r.size): r.times for r in docs.select("doc_id", "source").join(mix_sizes(docs), "doc_id")
+             .groupBy("source", "size").agg({"taken": "avg"}).selectExpr("source", "size", "`avg(taken)` / size AS times").collect()}
+    # 16 times the words make a document twice as likely, unless it is certain.
+    assert taken["a", 64] / taken["a", 4] == pytest.approx(2, rel=0.1)
+    assert taken["b", 64] / taken["b", 4] == pytest.approx(2, rel=0.1)
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert mix_sizes(odd_docs).count() == odd_docs.count()
     assert mix_documents(odd_docs).columns == odd_docs.columns
