@@ -12,6 +12,11 @@ pivot, is compared with the others, and linked documents merge into components.
 copies of one text, however many, cost about one comparison each. An entry that
 still holds several components is then compared in full between these, in blocks
 of bounded size, so no link that could join two components is missed.
+
+Pages filled from one template crowd an entry without being linked. Members of such
+an entry meet under their rarest shingles instead. Sets of about n shingles that are
+80% alike differ in n / 9 of them at most, so they share one of the n / 9 + 1 that come
+first in any common order. Pages up to some 75% alike have only rarer ones there.
 """
 
 import hashlib
@@ -19,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
@@ -28,6 +33,11 @@ from tarmac.llm.tables import free_name, stored, whole_text, with_group
 CHUNKS, CHUNK_VALUES = 8, 5
 LEAST_PERCENT = 80
 BLOCK_SHINGLES = 1 << 19
+# Entries with more members are split by rare shingles, whose frequency is counted in so many buckets.
+CROWD = 200
+RARITY_BUCKETS = 1 << 18
+# Least sizes of the classes by which sets are told to be of about the same size.
+SIZE_CLASSES = np.unique(np.ceil(1.05 ** np.arange(600)).astype(np.int64))
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 BLOCK_BYTES = 1 << 20
 
@@ -134,24 +144,81 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(_similar, "a long, b long")
 
 
-def _open_entries(members: DataFrame) -> DataFrame:
-    """Members of the entries that hold several components, with a pivot and the entry's size.
+def _open_entries(members: DataFrame, met: Column | None = None) -> DataFrame:
+    """Members of the entries that hold several components, with the entry's pivot and sizes.
 
     ``members`` has ``entry, node, size, component``. Of entries with the same
-    members one is left.
+    members one is left. ``met`` is a condition that an entry's members must meet together.
     """
     # The same nodes come first under all their entries, so that few different pairs are compared.
     order = F.struct(F.xxhash64("node").alias("order"), "node", "size", "component")
     entries = (members.groupBy("entry")
                .agg(F.min(order).alias("pivot"), F.sum("size").alias("volume"),
                     F.min("component").alias("low"), F.max("component").alias("high"),
-                    F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
-               .where("low < high"))
+                    F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("nodes"),
+                    (F.lit(True) if met is None else met).alias("met"))
+               .where("low < high AND met"))
     different = entries.groupBy("members", "nodes", "pivot.node").agg(
-        F.min(F.struct("entry", "pivot", "volume")).alias("kept")).select("kept.*")
+        F.min(F.struct("entry", "pivot", "volume")).alias("kept")).select("kept.*", "members")
     return members.join(different, "entry")
 
 
+def _rarity_bucket(shingles: np.ndarray) -> np.ndarray:
+    return shingles & (RARITY_BUCKETS - 1)
+
+
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of this task's sets fall into each bucket."""
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    for batch in batches:
+        buckets = _rarity_bucket(batch.column("shingles").flatten().to_numpy())
+        counts += np.bincount(buckets, minlength=RARITY_BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"bucket": pa.array(used), "times": pa.array(counts[used])})
+
+
+def rare_entries(shingles: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that a set shares with every set that is similar enough; ``times`` tells how common its shingles are.
+
+    For each class of sizes that a similar set may have, the least overlap is
+    known. So many shingles fewer than the whole set, and one more, come first.
+    With each entry comes a side: 1 if this set's class is the larger one, -1 if
+    the smaller one, 0 if both are the same.
+    """
+    size = len(shingles)
+    ordered = shingles[np.lexsort((shingles, times))].view(np.uint64)
+    own, first, last = np.searchsorted(
+        SIZE_CLASSES, [size, -(-size * LEAST_PERCENT // 100), size * 100 // LEAST_PERCENT], "right") - 1
+    found, sides = [], []
+    for other in range(first, last + 1):
+        overlap = -(-LEAST_PERCENT * (size + int(SIZE_CLASSES[other])) // (100 + LEAST_PERCENT))
+        classes = np.uint64(min(own, other) * len(SIZE_CLASSES) + max(own, other))
+        found.append(_mixed(ordered[:max(0, size - overlap + 1)] * BASE + classes))
+        sides.append(np.full(len(found[-1]), np.sign(own - other)))
+    return np.concatenate(found).view(np.int64), np.concatenate(sides)
+
+
+def _under_rare_shingles(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """``entry, side, node, size, component``: the nodes of ``crowded`` under entries for their rarest shingles."""
+    nodes = stored(crowded.select("node", "size", "component").distinct().join(sets, "node"), "crowded-sets")
+    counted = (nodes.select("shingles").mapInArrow(_bucket_counts, "bucket long, times long")
+               .groupBy("bucket").agg(F.sum("times").alias("times")).toArrow())
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["times"].to_numpy()
+    shared = crowded.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, held in enumerate(batch.column("shingles")):
+                shingles = held.values.to_numpy()
+                rare, sides = rare_entries(shingles, shared.value[_rarity_bucket(shingles)])
+                yield pa.record_batch({"entry": pa.array(rare), "side": pa.array(sides, pa.int64())} | {
+                    name: pa.array(np.full(len(rare), batch.column(name)[at].as_py()))
+                    for name in ("node", "size", "component")})
+
+    return nodes.mapInArrow(rarest, "entry long, side long, node long, size long, component long")
+
+
 def _link_group(group: pa.Table) -> pa.Table:
     """Links between the components of a group (``a, b``: their names), by comparing full sets.
 
@@ -209,8 +276,13 @@ def link_similar(members: DataFrame, sets: DataFrame) -> DataFrame:
     # The pivots' links are known now, so they needn't be compared again.
     left = (opened.where("node != pivot.node").select("entry", "node", "size").join(found, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
+    still_open = stored(_open_entries(left), "entries-with-components")
+    crowded = F.col("members") > CROWD
+    # Entries for two classes of sizes need members of both.
+    split = _open_entries(_under_rare_shingles(still_open.where(crowded), sets),
+                          met=F.min("side") + F.max("side") == 0).drop("side")
     # What is left to join are whole components, named by their least nodes.
-    merged = components(_links_in_blocks(_open_entries(left), sets))
+    merged = components(_links_in_blocks(still_open.where(~crowded).unionByName(split), sets))
     every = found.unionByName(merged.select("node", F.col("node").alias("component"))).distinct()
     return (every.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")),
                        "component", "left")
