@@ -5,7 +5,10 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import PCA
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
@@ -63,7 +66,6 @@ def test_one_hot_small_case(spark):
     assert slots == {"b": (0, 2), "a": (1, 2), "c": (None, 2)}
     spec = mdl.DelayModelSpec(categoricals=("x",), numerics=(), use_pca=False)
     fit = mdl.fit_encoders(df, spec)
-    from pyspark.ml import Pipeline
     model = Pipeline(stages=fit.stages).fit(df)
     probe = spark.createDataFrame([("a",), ("z",), (None,), ("c",)], "x string")
     got = {r.x: r.features.toArray().tolist() for r in model.transform(probe).collect()}
@@ -108,10 +110,26 @@ def test_least_squares_matches_numpy(ready):
     assert lr.coefficients.toArray() == pytest.approx(want[1:], rel=1e-6, abs=1e-9)
 
 
+@pytest.mark.parametrize("penalty", [{}, {"reg_param": 0.1, "elastic_net": 0.4}])
+def test_fit_equals_the_one_on_all_feature_vectors(ready, monkeypatch, penalty):
+    spec = mdl.DelayModelSpec(components=20).with_params(**penalty)
+    fitted_rows, fit = [], LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda self, rows: fitted_rows.append(rows.count()) or fit(self, rows))
+    model = mdl.fit_delay_model(ready, spec)
+    # The optimizer reads a few points, however many flights there are.
+    assert fitted_rows == [2 * (20 + 1)]
+    monkeypatch.undo()
+    stages = mdl.fit_encoders(ready, spec).stages
+    pca = PCA(k=20, inputCol="features", outputCol="pcaFeatures")
+    plain = Pipeline(stages=[*stages, pca, mdl.regression(spec)]).fit(ready)
+    assert mdl.loss_history(model) == pytest.approx(list(plain.stages[-1].summary.objectiveHistory), rel=1e-6)
+    both = plain.transform(model.transform(ready).withColumnRenamed("prediction", "p").select(*ready.columns, "p"))
+    assert both.agg(F.max(F.abs(F.col("p") - F.col("prediction")))).first()[0] < 1e-4
+
+
 def test_pca_explained_variance_matches_numpy(spark, ready):
     spec = mdl.DelayModelSpec()
     fit = mdl.fit_encoders(ready, spec)
-    from pyspark.ml import Pipeline
     model = Pipeline(stages=mdl.feature_stages(spec, fit, ready)).fit(ready)
     shares = model.stages[-1].explainedVariance.toArray()
     vectors = np.array([r.features.toArray() for r in model.transform(ready).select(
