@@ -1,11 +1,15 @@
 """Keeping the flight history up to date, and following aircraft from flight to flight."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import integer_text
 from tarmac.operators.cleaning import evaluate_once
+from tarmac.operators.training import write_table
 from tarmac.schema import FEED_TIMESTAMP, LABEL, RAW_COLUMNS
+from tarmac.session import new_work_dir
 
 # What identifies a flight: numbers are compared by value, codes as they are written.
 NUMBER_KEYS = ("Year", "Month", "DayofMonth", "FlightNum", "CRSDepTime")
@@ -30,22 +34,33 @@ def latest_records(records: DataFrame) -> DataFrame:
         "flight", *(F.col(f"record.{c}").alias(c) for c in (*RAW_COLUMNS, FEED_TIMESTAMP)))
 
 
+def shared_flights(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The flights of ``feed`` that ``history`` may hold too, stored as ``flight``; all that it holds are among them.
+
+    Only hashes of the history's flights are exchanged.
+    """
+    known = history.select(F.xxhash64(flight_identity()).alias("known")).distinct()
+    flights = feed.select(flight_identity().alias("flight")).distinct()
+    found = flights.join(known, F.xxhash64("flight") == F.col("known"), "left_semi")
+    return write_table(found, os.path.join(new_work_dir(history.sparkSession, "shared-flights"), "flights"))
+
+
 def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """``history`` with the latest record of every flight in ``feed`` in place of its earlier ones.
 
     Returns the raw columns and ``received_at``, null for rows that no feed has touched. Such
     rows stay as they are, repeated ones included. ``history`` may be an earlier result: its
     records from feeds compete by ``received_at`` too, so merging a feed again, or an older one
-    later, changes nothing.
+    later, changes nothing. A feed that mostly adds flights leaves the history where it is: the
+    few flights that both hold are found first, and sent to all tasks.
     """
     columns = [*RAW_COLUMNS, FEED_TIMESTAMP]
     if FEED_TIMESTAMP in history.columns:
         feed = feed.select(columns).unionByName(history.where(F.col(FEED_TIMESTAMP).isNotNull()).select(columns))
         history = history.where(F.col(FEED_TIMESTAMP).isNull())
-    latest = latest_records(feed)
     untouched = history.select(*RAW_COLUMNS, F.lit(None).cast("timestamp").alias(FEED_TIMESTAMP),
-                               flight_identity().alias("flight")).join(latest.select("flight"), "flight", "left_anti")
-    return untouched.select(columns).unionByName(latest.select(columns))
+                               flight_identity().alias("flight")).join(shared_flights(history, feed), "flight", "left_anti")
+    return untouched.select(columns).unionByName(latest_records(feed).select(columns))
 
 
 def with_inbound_delay(prepared: DataFrame) -> DataFrame:

@@ -83,6 +83,15 @@ def test_merging_a_feed_again_changes_nothing(spark):
     assert sorted(map(str, hist.merge_feed(once, late).collect())) == sorted(map(str, once.collect()))
 
 
+def test_history_stays_in_place_when_the_feed_adds_flights(spark):
+    old = raw_frame(spark, [record(FlightNum=str(i)) for i in range(50)])
+    feed = raw_frame(spark, [record(FlightNum=str(i)) for i in range(49, 60)]).withColumn(
+        "received_at", F.timestamp_seconds(F.lit(10)))
+    merged = hist.merge_feed(old, feed)
+    assert merged.count() == 60 and merged.where("received_at IS NULL").count() == 49
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_backtest_counts_add_up(spark, sf001):
     rows = sorted(assessment.backtest_delay_model(spark, sf001).collect())
     assert [r.test_year for r in rows] == [2006, 2007, 2008]
