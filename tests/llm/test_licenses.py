@@ -49,3 +49,16 @@ def test_everyday_notices(spark):
              ("This is not only released under the MIT License.", ["MIT"]), ("Ask MIT or Apache 2.0 users.", [])]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.licenses for r in find_licenses(docs).collect()} == {i: names for i, (_, names) in enumerate(texts)}
+
+
+def test_long_wordings_may_differ_anywhere_but_in_the_version(spark):
+    full = {x.license: " ".join(x.text.split()) for x in TEXTS if x.license in ("MIT", "BSD-2-Clause", "BSD-3-Clause")}
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as issued by the Free Software Foundation; either version {0} of the License, or (at your "
+              "option) any later version.")
+    texts = [(full["MIT"].replace("subject to the following conditions", "on these conditions"), ["MIT"]),
+             (full["BSD-2-Clause"].replace("THIS SOFTWARE IS PROVIDED", "THIS PROGRAM IS PROVIDED"), ["BSD-2-Clause"]),
+             (full["BSD-3-Clause"].replace("prior written permission", "written permission"), ["BSD-3-Clause"]),
+             (header.format(2), ["GPL-2.0"]), (header.format(3), ["GPL-3.0"]), (header.format(4), [])]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in find_licenses(docs).collect()} == {i: names for i, (_, names) in enumerate(texts)}
