@@ -37,3 +37,23 @@ def test_thousands_of_destinations_fit_save_and_score(flights, tmp_path):
     reloaded = mdl.load_model(mdl.save_model(model, str(tmp_path / "model")))
     error = mdl.score(reloaded, flights).agg(F.avg(F.abs(F.col("ArrDelay") - F.col("prediction")))).first()[0]
     assert error < 3
+
+
+def test_a_product_is_summed_without_an_exchange(spark, flights):
+    few = flights.where("cast(Dest as int) < 300")
+    dense, wide = (mdl.DelayModelSpec(categoricals=("Dest", "Origin"), dense_width=width) for width in (1024, 0))
+    fit = mdl.fit_encoders(few, dense)
+    expected, moments = mdl.fit_moments(dense, fit, few), mdl.fit_moments(wide, fit, few)
+    vectors = np.random.default_rng(1).standard_normal((fit.width + 1, 3))
+    moments.times(vectors)
+    context = spark.sparkContext
+    context.setJobGroup("product", "a product after the first one")
+    try:
+        assert np.allclose(moments.times(vectors), expected.times(vectors))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        moments.release()
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup("product") for stage in status.getJobInfo(job).stageIds}
+    run = [info.numCompletedTasks for info in map(status.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert run == [context.defaultParallelism]
