@@ -19,7 +19,6 @@ Documents are dealt to parts by ranges of ``doc_id``, and parts agree in two rou
 As a part sends a bucket once, however often it occurs, no bucket outgrows the number of parts.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -233,20 +232,21 @@ def _part_bounds(docs: DataFrame, parts: int, rows: int) -> np.ndarray:
     return np.unique(np.quantile(ids, np.arange(1, parts) / parts, method="nearest")) if len(ids) else ids
 
 
-def _with_part(bounds: np.ndarray):
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"part": pa.array(np.searchsorted(bounds, batch["doc_id"].to_numpy(), "right"), pa.int64()),
-                                   "doc_id": batch["doc_id"], "text": batch["text"]})
-
-    return deal
+def _part_of(bounds: np.ndarray) -> str:
+    """SQL for how many of the sorted ``bounds`` are at most ``doc_id``, by binary search."""
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    if not steps:
+        return "0L"
+    sorted_ids = f"array({', '.join(f'{bound}L' for bound in bounds.tolist())})"
+    return f"""bigint(aggregate(array({", ".join(map(str, steps))}), 0, (at, step) ->
+        if(coalesce(get({sorted_ids}, at + step - 1) <= doc_id, false), at + step, at)))"""
 
 
 def deal_by_id(docs: DataFrame) -> DataFrame:
     """``part, doc_id, text``: documents dealt to parts of about equal size by ranges of ``doc_id``, which isn't null."""
     rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     bounds = _part_bounds(docs, -(-size // PART_BYTES), rows)
-    return docs.mapInArrow(_with_part(bounds), "part long, doc_id long, text string")
+    return docs.select(F.expr(_part_of(bounds)).alias("part"), "doc_id", "text")
 
 
 def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

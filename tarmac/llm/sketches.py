@@ -2,19 +2,16 @@
 
 A fingerprint is an invertible Bloom lookup table. Every different passage of a text (a
 sentence, a line or a piece of a long one) is hashed into one cell of each of three rows; a
-cell holds how many passages fell there and the sum of their digests. Taken from each
-other, the cells of two texts lose all passages that both have. A cell left with a single
-passage gives it away; it is then removed from its other cells, which uncovers more. If
-this peeling gets stuck, the two texts are sketched again with more cells.
-"""
+cell holds how many passages fell there and the exclusive or of their digests. Taken from
+each other, the cells of two texts lose all passages that both have. A cell left with a
+single passage gives it away; it is then removed from its other cells, which uncovers more.
+If this peeling gets stuck, the two texts are sketched again in several tables, each for a
+range of digests.
 
-import re
-from hashlib import blake2b, sha256
+All of this is Spark SQL on arrays within a row, so only texts are exchanged.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.repeats import deal_by_id
@@ -22,123 +19,117 @@ from tarmac.llm.tables import stored, whole_text
 
 ROWS, CELLS = 3, 8
 # Sentences end at a full stop; scripts that write no spaces need none behind it.
-BOUNDARY = re.compile(r"\n+|(?<=[.!?؟۔።։]) +|(?<=[。．！？｡।॥။།༎]) *")
+SPACELESS = "[。．！？｡।॥။།༎]"
+BOUNDARY = r"\n+| (?<=[.!?؟۔።։] ) *"
 # Passages up to so many characters stay whole; longer ones are cut into pieces of about the mean length.
 WHOLE, MEAN_PIECE, LONGEST = 120, 40, 240
-ROW_FACTORS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9]], np.uint64)
-MARK = np.uint64(0xFF51AFD7ED558CCD)
+# Factors of the last three characters in the hash that decides on cuts.
+FACTORS = (0xC2B2AE35, 0x85EBCA6B, 0x9E3779B1 * 0x85EBCA6B % (1 << 32))
+# Once the fingerprints get stuck: passages of two texts per table, cells in its rows, and how often it is hashed anew.
+RANGE, RANGE_CELLS, TRIES = 4, 4, 32
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, computed once."""
+    return f"aggregate(array(), {value}, (same, none) -> same, {name} -> {body})"
 
 
-def _pieces(part: str) -> list[str]:
-    """A long passage in pieces of at most ``LONGEST`` characters.
+def _pieces(part: str) -> str:
+    """SQL for ``part`` cut into pieces of at most ``LONGEST`` characters.
 
     Behind its first ``WHOLE`` characters, it is cut wherever the last three characters
     have a certain hash. Such places move along with the text, so an edit changes only
     the pieces that it touches.
     """
-    signs = np.frombuffer(part.encode("utf-32-le"), np.uint32)
-    hashes = (signs[2:] * np.uint32(0x9E3779B1) + signs[1:-1]) * np.uint32(0x85EBCA6B) + signs[:-2] * np.uint32(0xC2B2AE35)
-    cuts = np.flatnonzero((hashes >> np.uint32(8)) % np.uint32(MEAN_PIECE) == 0) + 3
-    ends = [WHOLE, *cuts[(cuts > WHOLE) & (cuts < len(part))].tolist(), len(part)]
-    return [part[at:min(at + LONGEST, end)] for start, end in zip([0, *ends], ends) for at in range(start, end, LONGEST)]
-
-
-def passages(text: str) -> np.ndarray:
-    """Sorted digests of the different sentences and lines of a text, long ones in pieces."""
-    parts = set(BOUNDARY.split(text)) - {""}
-    long = {part for part in parts if len(part) > WHOLE}
-    pieces = (parts - long).union(*map(_pieces, long))
-    digests = b"".join(blake2b(piece.encode(), digest_size=8).digest() for piece in pieces)
-    return np.unique(np.frombuffer(digests, "<u8"))
-
-
-def _places(digests: np.ndarray, cells: int) -> np.ndarray:
-    """The cell of each digest in each row, counted through all rows."""
-    mixed = (digests ^ digests >> np.uint64(31)) * ROW_FACTORS
-    return ((mixed >> np.uint64(20)) % np.uint64(cells)).astype(np.int64) + np.arange(ROWS)[:, None] * cells
-
-
-def _marks(digests: np.ndarray) -> np.ndarray:
-    mixed = (digests ^ digests >> np.uint64(33)) * MARK
-    return mixed ^ mixed >> np.uint64(29)
-
-
-class Sketch:
-    """Per cell: a count, the sum of digests, and the sum of their marks, which tell single digests from sums."""
-
-    def __init__(self, digests: np.ndarray, cells: int):
-        self.cells = cells
-        self.counts = np.zeros(ROWS * cells, np.int64)
-        self.sums, self.marks = np.zeros((2, ROWS * cells), np.uint64)
-        self.add(digests, np.ones(len(digests), np.int64))
-
-    def add(self, digests: np.ndarray, signs: np.ndarray) -> None:
-        places, factors = _places(digests, self.cells), signs.astype(np.uint64)
-        for cells, values in ((self.counts, signs), (self.sums, digests * factors), (self.marks, _marks(digests) * factors)):
-            for row in places:
-                np.add.at(cells, row, values)
-
-    def __str__(self) -> str:
-        return ",".join(f"{n}:{x:x}" for n, x in zip(self.counts.tolist(), self.sums.tolist(), strict=True))
-
-    def differences(self, other: "Sketch") -> np.ndarray | None:
-        """The digests that only one of two sketches holds; nothing if peeling gets stuck."""
-        left, found = Sketch(np.empty(0, np.uint64), self.cells), []
-        left.counts, left.sums, left.marks = (a - b for a, b in zip(
-            (self.counts, self.sums, self.marks), (other.counts, other.sums, other.marks), strict=True))
-        # Every turn uncovers a passage at least, so more turns than cells mean that the sums deceive.
-        for _ in range(ROWS * self.cells):
-            single = np.flatnonzero(np.abs(left.counts) == 1)
-            signs = left.counts[single]
-            digests = left.sums[single] * signs.astype(np.uint64)
-            true = _marks(digests) * signs.astype(np.uint64) == left.marks[single]
-            digests, first = np.unique(digests[true], return_index=True)
-            if not len(digests):
-                break
-            left.add(digests, -signs[true][first])
-            found.append(digests)
-        if left.counts.any() or left.sums.any() or left.marks.any():
-            return None
-        return np.concatenate(found) if found else np.empty(0, np.uint64)
-
-
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """The share of all passages that two texts have in common, told by their sketches.
-
-    The first try uses sketches as small as the fingerprints, the next ones as many cells as
-    the texts have passages, and twice as many after each failure.
+    sign = " + ".join(f"signs[i - {2 - k}] * {factor}L" for k, factor in enumerate(FACTORS))
+    cut = f"i >= 2 AND shiftright(({sign}) & 4294967295L, 8) % {MEAN_PIECE} = 0"
+    # The first character that may end a piece is hashed with the two before it.
+    marked = _let("chars", f"split(substring({part}, {WHOLE - 1}), '')", _let(
+        "signs", "transform(chars, c -> bigint(ascii(c)))",
+        f"array_join(transform(chars, (c, i) -> if({cut}, concat(c, '\\n'), c)), '')"))
+    return f"""if(char_length({part}) <= {WHOLE}, array({part}), {_let("marked", marked, f'''concat(
+        array(left({part}, {WHOLE})), flatten(transform(split(substring(marked, 3), '\\n'),
+        piece -> regexp_extract_all(piece, '(?s).{{1,{LONGEST}}}', 0))))''')})"""
+
+
+def passages(text: str) -> Column:
+    """Digests of the different sentences and lines of the column ``text``, long ones in pieces."""
+    return F.expr(f"""array_distinct(transform(flatten(transform(
+        filter(if({text} RLIKE '{SPACELESS}', split({text}, r'{BOUNDARY}|(?<={SPACELESS}) *'), split({text}, r'{BOUNDARY}')),
+               part -> part != ''), part -> {_pieces("part")})), piece -> xxhash64(piece)))""")
+
+
+def _added(cells: str, entries: str, width: int) -> str:
+    """SQL for ``cells`` with ``entries`` in them: counts ``n``, digests ``x`` and their hashes ``h``, which give the places.
+
+    Each cell has a bit of its own; ``width`` is the number of cells in a row.
     """
-    total, cells = len(one) + len(other), CELLS
-    if not total:
-        return 1.0
-    # The counts of both texts bound the difference from below, so hopeless tries are left out.
-    if abs(len(one) - len(other)) > ROWS * CELLS:
-        cells = total // 2 + CELLS
-    while (different := Sketch(one, cells).differences(Sketch(other, cells))) is None:
-        cells = max(2 * cells, total // 2 + CELLS) if cells > CELLS else total // 2 + CELLS + 1
-    return (total - len(different)) / (total + len(different))
-
-
-def _compare(docs: pa.Table) -> pa.Table:
-    """Compare the documents of one range of ids; a guest follows the last one."""
-    docs = docs.sort_by([("guest", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
-    own = docs.num_rows - pc.sum(docs["guest"]).as_py()
-    names = ("n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-    rows = []
-    text = docs["text"][0].as_py() if own else ""
-    digests = passages(text)
-    for at in range(1, own + 1):
-        after = docs["text"][at].as_py()
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + after[:cut]
-        changed, following = passages(edited), passages(after)
-        rows.append((len(text), sha256(edited.encode()).hexdigest(), str(Sketch(digests, CELLS)), str(Sketch(changed, CELLS)),
-                     likeness(digests, changed), likeness(digests, following)))
-        text, digests = after, following
-    columns = zip(*rows, strict=True) if rows else [[]] * len(names)
-    types = (pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64())
-    return pa.table({"doc_id": docs["doc_id"].slice(0, own)}
-                    | {name: pa.array(c, t) for name, c, t in zip(names, columns, types, strict=True)})
+    bits = f"array({', '.join(str(1 << cell) for cell in range(ROWS * width))})"
+    places = " | ".join(f"shiftleft({1 << row * width}, int(shiftright(e.h, {20 * row}) & {width - 1}))" for row in range(ROWS))
+    return _let("placed", f"transform({entries}, e -> named_struct('n', e.n, 'x', e.x, 'h', e.h, 'places', {places}))",
+                f"""zip_with({cells}, {bits}, (cell, bit) -> aggregate(placed, cell, (sum, p) -> if((p.places & bit) = 0, sum,
+                    named_struct('n', sum.n + p.n, 'x', sum.x ^ p.x, 'h', sum.h ^ p.h))))""")
+
+
+def _sketch(passages: str, seed: str, width: int) -> str:
+    """SQL for the table of ``passages``, which have a digest ``x`` and a count ``n``."""
+    return _added(f"array_repeat(named_struct('n', 0, 'x', 0L, 'h', 0L), {ROWS * width})",
+                  f"transform({passages}, p -> named_struct('n', p.n, 'x', p.x, 'h', xxhash64(p.x, {seed})))", width)
+
+
+def _peeled(cells: str, seed: str, width: int) -> str:
+    """SQL for the number of passages in ``cells``; null if peeling gets stuck."""
+    state = f"""named_struct('cells', cells, 'found', {{found}}, 'alone', array_distinct(
+        filter(cells, c -> abs(c.n) = 1 AND xxhash64(c.x, {seed}) = c.h)))"""
+    removed = _added("s.cells", "transform(s.alone, a -> named_struct('n', -a.n, 'x', a.x, 'h', a.h))", width)
+    # Every turn uncovers a passage at least, so more turns than cells mean that the sums deceive.
+    return f"""aggregate(sequence(0, {ROWS * width}), {_let("cells", cells, state.format(found="0"))},
+        (s, turn) -> if(size(s.alone) = 0, s, {_let("cells", removed, state.format(found="s.found + size(s.alone)"))}),
+        s -> if(exists(s.cells, c -> c.n != 0 OR c.x != 0 OR c.h != 0), NULL, s.found))"""
+
+
+def _signed(digests: str, sign: int) -> str:
+    return f"transform({digests}, d -> named_struct('x', d, 'n', {sign}))"
+
+
+def _differences_by_range(one: str, other: str) -> str:
+    """SQL for the number of passages that only one of two texts has, from a table per range of digests."""
+    start = f"int({RANGE} * i)"
+    # A passage that both texts have isn't torn apart.
+    starts = f"""transform(sequence(0, shiftright(size(both) - 1, {RANGE.bit_length() - 1})), i ->
+        if(i > 0 AND both[greatest({start} - 1, 0)].x = both[{start}].x, {start} + 1, {start}))"""
+    tried = f"""aggregate(sequence(1, {TRIES}), int(NULL), (known, seed) -> coalesce(known, {
+        _peeled(_sketch("held", "seed", RANGE_CELLS), "seed", RANGE_CELLS)}))"""
+    held = "slice(both, at + 1, coalesce(get(starts, i + 1), size(both)) - at)"
+    return _let("both", f"sort_array(concat({_signed(one, 1)}, {_signed(other, -1)}))", _let(
+        "starts", starts, f"aggregate(transform(starts, (at, i) -> {_let('held', held, tried)}), 0, (sum, n) -> sum + n)"))
+
+
+def fingerprint(digests: str) -> Column:
+    """The table of a text's passages."""
+    return F.expr(_sketch(_signed(digests, 1), "0", CELLS))
+
+
+def written(cells: str) -> Column:
+    """A fingerprint as a string."""
+    return F.expr(f"array_join(transform({cells}, c -> concat(c.n, ':', lower(hex(c.x)))), ',')")
+
+
+def likeness(one: str, other: str) -> Column:
+    """The share of all passages that two texts have in common, told by their fingerprints.
+
+    ``one`` and ``other`` are the names that ``_with_sketch`` was given.
+    """
+    apart = f"""zip_with({one}_cells, {other}_cells, (a, b) ->
+        named_struct('n', a.n - b.n, 'x', a.x ^ b.x, 'h', a.h ^ b.h))"""
+    gap = f"coalesce({_peeled(apart, '0', CELLS)}, {_differences_by_range(f'{one}_digests', f'{other}_digests')})"
+    return F.expr(_let("total", f"size({one}_digests) + size({other}_digests)", _let(
+        "gap", gap, "if(total = 0, 1D, double(total - gap) / (total + gap))")))
+
+
+def _with_sketch(docs: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the passages of the column ``text`` and their fingerprint, as ``name`` with an ending."""
+    return docs.withColumn(f"{name}_digests", passages(text)).withColumn(f"{name}_cells", fingerprint(f"{name}_digests"))
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -159,6 +150,15 @@ def compare_versions(docs: DataFrame) -> DataFrame:
         "head", F.coalesce(F.lag("part").over(order), F.last("part").over(every)).alias("to")), "part-heads")
     guests = dealt.join(heads, F.col("doc_id") == F.col("head")).select(
         F.col("to").alias("part"), "doc_id", "text", F.lit(True).alias("guest"))
-    return dealt.withColumn("guest", F.lit(False)).unionByName(guests).groupBy("part").applyInArrow(
-        _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                  "near_edited double, near_next double")
+    together = dealt.withColumn("guest", F.lit(False)).unionByName(guests).repartition("part")
+    following = Window.partitionBy("part").orderBy("guest", "doc_id", "text")
+    pairs = _with_sketch(together, "text", "own").select(
+        "*", *(F.lead(found).over(following).alias(after) for found, after in (
+            ("text", "next_text"), ("own_digests", "next_digests"), ("own_cells", "next_cells")))).where("NOT guest")
+    size = F.char_length("text")
+    cut = F.floor(size / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))
+    return _with_sketch(pairs.withColumn("edited", edited), "edited", "changed").select(
+        "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        written("own_cells").alias("fingerprint"), written("changed_cells").alias("edited_fingerprint"),
+        likeness("own", "changed").alias("near_edited"), likeness("own", "next").alias("near_next"))

@@ -3,11 +3,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tarmac.llm import repeats
 from tarmac.llm.secrets import find_secrets
-from tarmac.llm.sketches import compare_versions, passages
+from tarmac.llm.sketches import compare_versions
 from tarmac.llm.toxicity import drop_toxic, toxicity_scores
 from tarmac.llm.warc import byte_ranges, format_record, parse_record, read_records, write_archives
 
@@ -73,6 +74,19 @@ def test_a_long_list_of_checksums_is_scanned_in_one_go(spark):
     assert row.n_hex == 60_000 and row.spans.count(",") == 119_999
 
 
+def passages(text):
+    """The different passages of a text, cut in plain Python: sentences and lines, long ones in pieces."""
+    found = set()
+    for part in re.split(r"\n+|(?<=[.!?؟۔።։]) +|(?<=[。．！？｡।॥။།༎]) *", text):
+        signs = np.frombuffer(part.encode("utf-32-le"), np.uint32)
+        hashes = (signs[2:] * np.uint32(0x9E3779B1) + signs[1:-1]) * np.uint32(0x85EBCA6B) + signs[:-2] * np.uint32(0xC2B2AE35)
+        cuts = [at + 3 for at in np.flatnonzero((hashes >> np.uint32(8)) % np.uint32(40) == 0).tolist()]
+        ends = [min(120, len(part)), *(at for at in cuts if 120 < at < len(part)), len(part)]
+        for start, end in zip([0, *ends], ends):
+            found.update(part[at:min(at + 240, end)] for at in range(start, end, 240))
+    return found
+
+
 def test_fingerprints_tell_the_common_passages(spark, odd_docs, no_docs):
     texts = [". ".join(f"s{i * k % 50} t" for i in range(40)) for k in range(1, 12)]
     rows = compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
@@ -117,6 +131,12 @@ def test_versions_equal_a_plain_comparison(spark, monkeypatch):
     assert len({r.fingerprint for r in same}) == 2
 
 
+def test_fingerprints_are_spark_sql_only(spark):
+    docs = spark.createDataFrame([(1, "a. b"), (2, "a. c")], "doc_id long, text string")
+    plan = compare_versions(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan and "UDF" not in plan
+
+
 def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     # Invented words stand for abuse.
     docs = spark.range(600).selectExpr(
